@@ -13,7 +13,7 @@ def round_one_decimal(x: Column) -> Column:
     even digit (17/4 -> 4.2, 87/20 -> 4.3, 89/20 -> 4.5). ``round`` and
     ``bround`` work on a decimal view of the value and differ on near-ties.
     """
-    return F.format_number(x, "0.0").cast("double")
+    return F.call_function("format_number", x, F.lit("0.0")).cast("double")
 
 
 def mean_rating(ratings: Column) -> Column:

@@ -45,8 +45,8 @@ def like_pattern(text: Column, pattern: str | Column, ignore_case: bool = False)
     pat = F.lit(pattern) if isinstance(pattern, str) else pattern
     pat = F.regexp_replace(pat, F.lit("%%"), F.lit("%"))
     if ignore_case:
-        return F.lower(text).like(F.lower(pat))
-    return text.like(pat)
+        return F.like(F.lower(text), F.lower(pat))
+    return F.like(text, pat)
 
 
 def escape_html(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formdigest.functions.consent import anonymity_flag, consent_flag, mask_member_name
-from formdigest.functions.periods import week_range, week_start
+from formdigest.functions.periods import ntz_literal, week_range, week_start
 from formdigest.functions.text import normalize_key
 from formdigest.operators.pivot import DEFAULT_RULES, pivot_answers
 
@@ -115,3 +115,10 @@ def weekly_feedback(
     fb = project_feedback(responses(submissions, as_of, week_offset))
     fb = filter_coach(filter_has_coach(filter_consented(fb)), coach_filter)
     return join_coaches(fb, coaches)
+
+
+def feedback_for_weeks(submissions: DataFrame, coaches: DataFrame, first_week: dt.date, last_week: dt.date) -> DataFrame:
+    """Consented, coach-matched feedback of every week from ``first_week`` to ``last_week`` (Mondays, inclusive)."""
+    start, end = ntz_literal(first_week), ntz_literal(last_week + dt.timedelta(days=7))
+    in_range = submissions.where((F.col("created_at") >= start) & (F.col("created_at") < end))
+    return weekly_feedback(in_range, coaches, week_offset=None)

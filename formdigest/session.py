@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "formdigest", shuffl
     settings = dict(RECOMMENDED_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)

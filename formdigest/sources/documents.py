@@ -109,7 +109,9 @@ class _RepeatedKey(Exception):
     pass
 
 
-def _reason_for_unparsed(text: str) -> str:
+def _reason_for_unparsed(text: str | None) -> str | None:
+    if text is None:
+        return None
     seen_repeat = False
 
     def pairs(items):
