@@ -1,0 +1,35 @@
+"""Reference statements in DuckDB SQL that state what several jobs return.
+
+They are an independent check of the Spark plans: the same tables registered
+as DuckDB views under their own names, the same parameters as
+:mod:`formdigest.plans.catalog`. Each statement lives in ``sql/<job>.sql``;
+the shared steps (document readability, entries, merge, consent, directory
+join, weekly summaries) are in ``sql/_base.sql`` and are spliced in where a
+statement says ``-- @base``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+_BASE_MARK = "-- @base"
+
+# Statements that are not a whole job result (compared on some columns only).
+PARTIAL = {"feedback_card_labels"}
+
+
+def reference_sql(name: str) -> str:
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    if _BASE_MARK in text:
+        text = text.replace(_BASE_MARK, (SQL_DIR / "_base.sql").read_text())
+    return text
+
+
+def reference_names() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+
+
+def job_reference_sql() -> dict[str, str]:
+    """Statements for whole job results, keyed by job name."""
+    return {name: reference_sql(name) for name in reference_names() if name not in PARTIAL}

@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT member_name,
+  trim(split_part(member_name, ' ', 1), ' ') || ' ' || left(trim(split_part(member_name, ' ', -1), ' '), 1) || '.' AS masked
+FROM (SELECT DISTINCT member_name FROM responses WHERE member_name IS NOT NULL)
+)
+SELECT * FROM _q

@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, week_start, coach_name || ' <' || coalesce(coach_email, 'None') || '>' AS to_header,
+  'Coaching Team <reports@example.com>' AS from_header
+FROM summaries_week
+)
+SELECT * FROM _q

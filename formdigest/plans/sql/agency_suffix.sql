@@ -1,0 +1,7 @@
+WITH
+-- @base
+_q AS (
+SELECT customer_name, CASE WHEN length(customer_name) > 0 THEN ' — ' || customer_name ELSE '' END AS suffix
+FROM (SELECT DISTINCT customer_name FROM feedback_all)
+)
+SELECT * FROM _q

@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, week_start, coach_email, total_responses, rated_responses, avg_rating FROM summaries_all
+)
+SELECT * FROM _q

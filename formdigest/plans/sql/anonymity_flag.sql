@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT consent_raw,
+  CASE WHEN coalesce(starts_with(lower(consent_raw), 'yes'), false) THEN contains(lower(consent_raw), 'anonym') END AS share_anonymized
+FROM (SELECT DISTINCT consent_raw FROM responses)
+)
+SELECT * FROM _q

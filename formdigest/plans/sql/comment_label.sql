@@ -1,0 +1,7 @@
+WITH
+-- @base
+_q AS (
+SELECT comments, CASE WHEN length(comments) > 0 THEN '“' || comments || '”' ELSE 'No written comment provided.' END AS label
+FROM (SELECT DISTINCT comments FROM feedback_all)
+)
+SELECT * FROM _q

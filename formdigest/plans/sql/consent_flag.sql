@@ -1,0 +1,7 @@
+WITH
+-- @base
+_q AS (
+SELECT consent_raw, coalesce(starts_with(lower(consent_raw), 'yes'), false) AS consent_to_share
+FROM (SELECT DISTINCT consent_raw FROM responses)
+)
+SELECT * FROM _q

@@ -1,0 +1,2 @@
+SELECT day, strftime(day, '%B %d, %Y') AS long_label, strftime(day, '%b %d, %Y') AS short_label
+FROM (SELECT DISTINCT CAST(created_at AS DATE) AS day FROM form_submissions)

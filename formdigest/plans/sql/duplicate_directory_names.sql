@@ -1,0 +1,9 @@
+WITH
+-- @base
+_q AS (
+SELECT lower(trim(coach_name, ' ')) AS coach_key, count(*) AS records,
+  count(DISTINCT coach_email) AS addresses, max(coach_email) AS greatest_email
+FROM coach_directory WHERE coach_name IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2
+)
+SELECT * FROM _q

@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT comments,
+  replace(replace(replace(replace(replace(comments, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&#34;'), '''', '&#39;') AS escaped
+FROM (SELECT DISTINCT comments FROM responses WHERE comments IS NOT NULL)
+)
+SELECT * FROM _q

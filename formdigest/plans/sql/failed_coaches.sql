@@ -1,0 +1,12 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, week_start, error
+FROM (SELECT coach_name, week_start, CASE WHEN coach_email IS NULL THEN 'recipient address is missing'
+       WHEN trim(coach_email) = '' OR regexp_matches(coach_email, '^\s*$') THEN 'recipient address is blank'
+       WHEN NOT contains(coach_email, '@') THEN 'recipient address has no @'
+       WHEN regexp_matches(coach_name || ' <' || coalesce(coach_email, 'None') || '>', '[\r\n]') THEN 'recipient header contains a line break'
+  END AS error FROM summaries_week)
+WHERE error IS NOT NULL
+)
+SELECT * FROM _q

@@ -1,0 +1,13 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, week_start, submission_id,
+  CASE WHEN rating IS NULL THEN 'unrated' WHEN rating >= 4 THEN 'positive' WHEN rating = 3 THEN 'neutral' ELSE 'negative' END AS band,
+  CASE WHEN share_anonymized THEN 'Anonymous Member' WHEN length(member_name) > 0 THEN member_name ELSE 'Member' END AS member_label,
+  CASE WHEN length(customer_name) > 0 THEN ' — ' || customer_name ELSE '' END AS agency_suffix,
+  CASE WHEN rating IS NOT NULL THEN '★ ' || CAST(rating AS VARCHAR) || ' / 5' END AS badge,
+  CASE WHEN length(comments) > 0 THEN '“' || comments || '”' ELSE 'No written comment provided.' END AS comment_label,
+  strftime(created_at, '%b %d, %Y') AS date_label
+FROM feedback_week
+)
+SELECT * FROM _q

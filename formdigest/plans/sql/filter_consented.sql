@@ -1,0 +1,7 @@
+WITH
+-- @base
+_q AS (
+SELECT submission_id, created_at, week_start, customer_name, coach_name, consent_to_share, share_anonymized,
+  member_name, rating, comments, consent_raw, testimonial_consent_raw FROM projected WHERE consent_to_share
+)
+SELECT * FROM _q

@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT submission_id, created_at, form_id, customer_name, coach_name, member_name, comments,
+  consent_raw, testimonial_consent_raw, rating FROM responses
+WHERE created_at >= TIMESTAMP '2024-12-23' AND created_at < TIMESTAMP '2024-12-30'
+)
+SELECT * FROM _q

@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT submission_id, created_at, form_id, question_name, question_text, question_type, answer_value FROM entries
+)
+SELECT * FROM _q

@@ -1,0 +1,11 @@
+SELECT form_id, field, matching_questions FROM (
+  SELECT form_id,
+    count(DISTINCT CASE WHEN question_name = 'agency' THEN qid END) AS customer_name,
+    count(DISTINCT CASE WHEN question_name = 'selectCoach' THEN qid END) AS coach_name,
+    count(DISTINCT CASE WHEN question_name = 'name' THEN qid END) AS member_name,
+    count(DISTINCT CASE WHEN question_name = 'commentsquestions' THEN qid END) AS comments,
+    count(DISTINCT CASE WHEN question_name = 'yourFeedback' THEN qid END) AS consent_raw,
+    count(DISTINCT CASE WHEN contains(lower(question_text), 'consent to use my testimonial') THEN qid END) AS testimonial_consent_raw,
+    count(DISTINCT CASE WHEN contains(lower(question_text), 'my coach cares') OR question_name IN ('myCoach', 'typeA7') THEN qid END) AS rating
+  FROM form_questions GROUP BY form_id
+) UNPIVOT (matching_questions FOR field IN (customer_name, coach_name, member_name, comments, consent_raw, testimonial_consent_raw, rating))

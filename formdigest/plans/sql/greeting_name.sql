@@ -1,0 +1,7 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, coalesce(regexp_extract(coach_name, '[^\s\pZ\x0B\x{85}]+'), '') AS greeting
+FROM (SELECT DISTINCT coach_name FROM feedback_all)
+)
+SELECT * FROM _q

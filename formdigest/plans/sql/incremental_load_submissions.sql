@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT DISTINCT id, form_id, created_at, answers FROM readable
+)
+SELECT * FROM _q

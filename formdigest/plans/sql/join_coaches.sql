@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT p.submission_id, created_at, week_start, customer_name, coach_name, consent_to_share, share_anonymized,
+  member_name, rating, comments, consent_raw, testimonial_consent_raw, d.coach_email
+FROM projected p JOIN directory d ON lower(trim(p.coach_name, ' ')) = d.coach_key
+)
+SELECT * FROM _q

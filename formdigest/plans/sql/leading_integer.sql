@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT answer_value, TRY_CAST(NULLIF(regexp_extract(answer_value, '^[0-9]+'), '') AS BIGINT) AS rating
+FROM (SELECT DISTINCT answer_value FROM entries
+      WHERE contains(lower(question_text), 'my coach cares') OR question_name IN ('myCoach', 'typeA7'))
+)
+SELECT * FROM _q

@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_id, coach_name, coach_email, team, is_active, updated_at FROM coach_directory
+)
+SELECT * FROM _q

@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT submission_id, created_at, form_id, member_name FROM projected
+)
+SELECT * FROM _q

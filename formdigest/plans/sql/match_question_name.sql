@@ -1,0 +1,12 @@
+WITH
+-- @base
+_q AS (
+SELECT question_name,
+  CASE question_name
+    WHEN 'agency' THEN 'customer_name' WHEN 'selectCoach' THEN 'coach_name'
+    WHEN 'name' THEN 'member_name' WHEN 'commentsquestions' THEN 'comments'
+    WHEN 'yourFeedback' THEN 'consent_raw' WHEN 'myCoach' THEN 'rating' WHEN 'typeA7' THEN 'rating'
+  END AS matched_field
+FROM (SELECT DISTINCT question_name FROM entries)
+)
+SELECT * FROM _q

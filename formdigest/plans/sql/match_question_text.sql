@@ -1,0 +1,9 @@
+WITH
+-- @base
+_q AS (
+SELECT question_text,
+  coalesce(contains(lower(question_text), 'consent to use my testimonial'), false) AS testimonial,
+  coalesce(contains(lower(question_text), 'my coach cares'), false) AS rating
+FROM (SELECT DISTINCT question_text FROM entries)
+)
+SELECT * FROM _q

@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT share_anonymized, member_name,
+  CASE WHEN share_anonymized THEN 'Anonymous Member' WHEN length(member_name) > 0 THEN member_name ELSE 'Member' END AS label
+FROM (SELECT DISTINCT share_anonymized, member_name FROM feedback_all)
+)
+SELECT * FROM _q

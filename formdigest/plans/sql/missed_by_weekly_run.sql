@@ -1,0 +1,11 @@
+WITH
+-- @base
+_q AS (
+SELECT submission_id, created_at, form_id, week_start, coach_name, first_loaded_at,
+  week_start + INTERVAL 7 DAY + INTERVAL 7 HOUR AS run_started_at
+FROM projected p
+WHERE consent_to_share AND coach_name IS NOT NULL
+  AND EXISTS (SELECT 1 FROM directory d WHERE d.coach_key = lower(trim(p.coach_name, ' ')))
+  AND first_loaded_at >= week_start + INTERVAL 7 DAY + INTERVAL 7 HOUR
+)
+SELECT * FROM _q

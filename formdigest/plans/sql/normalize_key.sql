@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, lower(trim(coach_name, ' ')) AS coach_key FROM (
+  SELECT coach_name FROM responses WHERE coach_name IS NOT NULL
+  UNION SELECT coach_name FROM coach_directory WHERE coach_name IS NOT NULL)
+)
+SELECT * FROM _q

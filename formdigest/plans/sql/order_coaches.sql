@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, week_start, newest_created_at,
+  rank() OVER (ORDER BY newest_created_at DESC, coach_name ASC) AS report_position
+FROM (SELECT coach_name, week_start, max(created_at) AS newest_created_at FROM feedback_week GROUP BY 1, 2)
+)
+SELECT * FROM _q

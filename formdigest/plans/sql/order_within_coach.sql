@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, week_start, submission_id, created_at,
+  rank() OVER (PARTITION BY coach_name, week_start ORDER BY created_at DESC, submission_id DESC) AS card_position
+FROM feedback_week
+)
+SELECT * FROM _q

@@ -1,0 +1 @@
+SELECT form_id, qid, lower(question_text) LIKE '%my coach cares%' AS matches FROM form_questions

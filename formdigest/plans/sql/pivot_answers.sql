@@ -1,0 +1,7 @@
+WITH
+-- @base
+_q AS (
+SELECT submission_id, created_at, form_id, customer_name, coach_name, member_name, comments,
+  consent_raw, testimonial_consent_raw, rating FROM responses
+)
+SELECT * FROM _q

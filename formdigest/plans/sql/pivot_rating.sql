@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT submission_id, created_at, form_id, rating FROM responses
+)
+SELECT * FROM _q

@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT submission_id, created_at, form_id, entry_key, question_name, question_text, question_type FROM entries
+)
+SELECT * FROM _q

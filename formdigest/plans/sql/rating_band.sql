@@ -1,0 +1,8 @@
+WITH
+-- @base
+_q AS (
+SELECT rating, CASE WHEN rating IS NULL THEN 'unrated' WHEN rating >= 4 THEN 'positive'
+  WHEN rating = 3 THEN 'neutral' ELSE 'negative' END AS band
+FROM (SELECT DISTINCT rating FROM feedback_all)
+)
+SELECT * FROM _q

@@ -1,0 +1,11 @@
+WITH
+-- @base
+_q AS (
+SELECT 'badge' AS kind, CAST(rating AS DOUBLE) AS value,
+  CASE WHEN rating IS NOT NULL THEN '★ ' || CAST(rating AS VARCHAR) || ' / 5' END AS label
+FROM (SELECT DISTINCT rating FROM feedback_all)
+UNION ALL
+SELECT 'average', avg_rating, CASE WHEN avg_rating IS NOT NULL THEN printf('%.1f', avg_rating) || ' / 5' ELSE '—' END
+FROM (SELECT DISTINCT avg_rating FROM summaries_all)
+)
+SELECT * FROM _q

@@ -1,0 +1,3 @@
+SELECT d.as_of, o.week_offset, CAST(date_trunc('week', d.as_of) + o.week_offset * INTERVAL 7 DAY AS TIMESTAMP) AS week_start
+FROM (SELECT DISTINCT CAST(created_at AS DATE) AS as_of FROM form_submissions) d,
+     (SELECT unnest([-2, -1, 0]) AS week_offset) o

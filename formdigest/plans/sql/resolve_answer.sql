@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT submission_id, created_at, form_id, entry_key, answer_value FROM entries
+)
+SELECT * FROM _q

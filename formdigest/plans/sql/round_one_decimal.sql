@@ -1,0 +1,9 @@
+WITH
+-- @base
+_q AS (
+SELECT DISTINCT rating_sum, rating_count, CAST(printf('%.1f', rating_sum / rating_count) AS DOUBLE) AS rounded
+FROM (SELECT CAST(sum(rating) AS BIGINT) AS rating_sum, count(rating) AS rating_count
+      FROM feedback_all GROUP BY coach_name, week_start)
+WHERE rating_count >= 1
+)
+SELECT * FROM _q

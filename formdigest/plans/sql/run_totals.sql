@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT coalesce(sum(total_responses), 0) AS feedback_rows, count(*) AS reports FROM summaries_week
+)
+SELECT * FROM _q

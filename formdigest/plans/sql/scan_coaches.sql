@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, coach_email FROM coach_directory
+)
+SELECT * FROM _q

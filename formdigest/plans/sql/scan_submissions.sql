@@ -1,0 +1 @@
+SELECT id, form_id, created_at, answers FROM form_submissions

@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT *, rank() OVER (ORDER BY created_at DESC, submission_id DESC) AS position FROM feedback_week
+)
+SELECT * FROM _q

@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, week_start, total_responses, avg_rating FROM summaries_all
+)
+SELECT * FROM _q

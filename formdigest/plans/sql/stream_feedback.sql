@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT * FROM feedback_all
+)
+SELECT * FROM _q

@@ -1,0 +1,7 @@
+WITH
+-- @base
+_q AS (
+SELECT week_start, 'Your Weekly Member Feedback Summary — Week of ' || strftime(week_start, '%b %d, %Y') AS subject
+FROM (SELECT DISTINCT week_start FROM feedback_all)
+)
+SELECT * FROM _q

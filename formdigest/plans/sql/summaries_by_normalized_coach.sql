@@ -1,0 +1,11 @@
+WITH
+-- @base
+_q AS (
+SELECT lower(trim(coach_name, ' ')) AS coach_key, week_start,
+  count(DISTINCT coach_name) AS spellings,
+  max({'t': created_at, 'i': submission_id, 'e': coach_email}).e AS coach_email,
+  count(*) AS total_responses,
+  CAST(printf('%.1f', avg(CAST(rating AS DOUBLE))) AS DOUBLE) AS avg_rating
+FROM feedback_week GROUP BY 1, 2
+)
+SELECT * FROM _q

@@ -1,0 +1,6 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, week_start, total_responses FROM summaries_week
+)
+SELECT * FROM _q

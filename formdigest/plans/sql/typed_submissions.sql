@@ -1,0 +1 @@
+SELECT id AS submission_id, created_at, CAST(form_id AS VARCHAR) AS form_id FROM form_submissions

@@ -1,0 +1,10 @@
+WITH
+-- @base
+_q AS (
+SELECT coach_name, count(*) AS responses, min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM projected p
+WHERE consent_to_share AND coach_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM directory d WHERE d.coach_key = lower(trim(p.coach_name, ' ')))
+GROUP BY coach_name
+)
+SELECT * FROM _q

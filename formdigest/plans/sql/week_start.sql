@@ -1,0 +1 @@
+SELECT DISTINCT created_at, CAST(date_trunc('week', created_at) AS TIMESTAMP) AS week_start FROM form_submissions
