@@ -1,0 +1,32 @@
+"""Every job with a reference statement returns the same rows as DuckDB does."""
+
+import pytest
+
+from formdigest.plans import catalog as C
+from formdigest.plans.reference import reference_names, reference_sql
+from formdigest.sources import tables as T
+
+from .compare import diff, duck_rows, duckdb_connection, spark_rows
+
+
+def _job(name):
+    if name == "feedback_card_labels":
+        return lambda spark, d: C.feedback_cards(spark, d).drop("card_html")
+    if name == "lowercase_columns":
+        def upper_then_lower(spark, d):
+            # The directory as a SQL source may report it, with upper-case column names.
+            coaches = T.read_coaches(spark, d)
+            return T.lowercase_columns(coaches.toDF(*[c.upper() for c in coaches.columns]))
+
+        return upper_then_lower
+    return getattr(C, f"{name}_job", None) or getattr(C, name)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", reference_names())
+def test_job_matches_reference(spark, data_root, dataset, name):
+    d = f"{data_root}/{dataset}"
+    df = _job(name)(spark, d)
+    got = spark_rows(df)
+    want = duck_rows(duckdb_connection(d), reference_sql(name), df.columns)
+    assert got == want, diff(got, want)
