@@ -15,8 +15,7 @@ from pyspark.sql import types as T
 
 from formdigest.functions import labels as L
 from formdigest.sources import store
-from formdigest.operators.render import report_html
-from formdigest.operators.summaries import report_context
+from formdigest.operators.render import rendered_context, report_html
 
 OUTBOX_SCHEMA = T.StructType(
     [
@@ -70,7 +69,7 @@ def build_outbox(
     ``override_to`` sends every message to one address (previews) while the
     display name stays the coach's; ``subject_prefix`` marks test messages.
     """
-    ctx = report_context(feedback, generated_at)
+    ctx = rendered_context(feedback, generated_at)
     to_email = F.lit(override_to) if override_to is not None else F.col("coach_email")
     messages = ctx.select(
         "week_start",

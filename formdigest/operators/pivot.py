@@ -60,6 +60,26 @@ DEFAULT_RULES: tuple[FieldRule, ...] = (
 )
 
 
+def best_values(values: Column, rules=DEFAULT_RULES) -> Column:
+    """Per document: a struct with each rule's greatest matching value.
+
+    One ``aggregate`` pass over the typed entries evaluates every rule, so the
+    cost does not grow with a pass per field. ``greatest`` skips NULLs, so a
+    field stays NULL until an entry with a non-NULL value matches it.
+    """
+    init = F.struct(*[F.lit(None).cast("long" if r.numeric else "string").alias(r.field) for r in rules])
+
+    def step(acc: Column, entry: Column) -> Column:
+        answer = F.coalesce(entry["prettyFormat"], entry["answer"])
+        picked = []
+        for r in rules:
+            value = leading_integer(answer) if r.numeric else answer
+            picked.append(F.greatest(acc[r.field], F.when(r.matches(entry["name"], entry["text"]), value)).alias(r.field))
+        return F.struct(*picked)
+
+    return F.aggregate(values, init, step)
+
+
 def reduce_documents(submissions: DataFrame, rules=DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per source row: the submission key and each field's best value in its document.
 
@@ -67,30 +87,16 @@ def reduce_documents(submissions: DataFrame, rules=DEFAULT_RULES, keep: tuple[st
     yields NULL fields and must not create a response on its own. ``keep``
     names extra source columns to carry along (for example ``loaded_at``).
     """
-    staged = D.with_entries(submissions.select("id", "created_at", "form_id", "answers", *keep))
+    staged = D.with_entry_values(submissions.select("id", "created_at", "form_id", "answers", *keep))
     staged = staged.select(
         F.col("id").alias("submission_id"),
         "created_at",
         F.col("form_id").cast("string").alias("form_id"),
         *keep,
-        F.col("_entries").isNotNull().alias("_readable"),
-        F.transform(
-            F.col("_entries"),
-            lambda e: F.struct(
-                D.entry_name(e["value"]).alias("n"),
-                D.entry_text(e["value"]).alias("t"),
-                D.resolve_answer(e["value"]).alias("a"),
-            ),
-        ).alias("_fields"),
+        F.col("_values").isNotNull().alias("_readable"),
+        best_values(F.col("_values"), rules).alias("_best"),
     )
-
-    def best(rule: FieldRule) -> Column:
-        picked = F.filter("_fields", lambda e: rule.matches(e["n"], e["t"]))
-        if rule.numeric:
-            return F.array_max(F.transform(picked, lambda e: leading_integer(e["a"])))
-        return F.array_max(F.transform(picked, lambda e: e["a"]))
-
-    return staged.select(*KEYS, *keep, "_readable", *[best(r).alias(r.field) for r in rules])
+    return staged.select(*KEYS, *keep, "_readable", *[F.col("_best")[r.field].alias(r.field) for r in rules])
 
 
 def pivot_answers(submissions: DataFrame, rules=DEFAULT_RULES, extra_aggs: dict[str, Column] | None = None) -> DataFrame:

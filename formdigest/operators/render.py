@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formdigest.functions import labels as L
 from formdigest.functions.periods import short_date_label
 from formdigest.functions.text import escape_html, greeting_name
-from formdigest.operators.summaries import GROUP, report_context
+from formdigest.operators.summaries import CARD_FIELDS, GROUP, summarise
 
 BAND_COLOURS = {"positive": "#2e7d32", "neutral": "#b58900", "negative": "#c62828", "unrated": "#b58900"}
 CONSENT_NOTICE = "Only feedback where members consented to share with their coach is included."
@@ -95,9 +95,35 @@ def _card_from_struct(row: Column) -> Column:
     )
 
 
+def row_card_html(row: Column) -> Column:
+    """The card of one feedback row, given as a struct of its fields."""
+    return _card_from_struct(row)
+
+
+def rendered_context(feedback: DataFrame, generated_at: dt.datetime) -> DataFrame:
+    """Report variables per (coach spelling, week) with the cards already joined as ``cards_html``.
+
+    Each card is rendered on its own row before the shuffle, in parallel and
+    inside generated code, so a coach with many rows does not render them all
+    in one task; the group only orders and joins the finished fragments.
+    """
+    carded = feedback.select(
+        *GROUP,
+        "coach_email",
+        "rating",
+        "created_at",
+        "submission_id",
+        row_card_html(F.struct(*[F.col(c) for c in CARD_FIELDS])).alias("card_html"),
+    )
+    ordered = F.sort_array(F.collect_list(F.struct("created_at", "submission_id", "card_html")), asc=False)
+    ctx = summarise(carded, generated_at, ordered, "_cards")
+    joined = F.array_join(F.transform(F.col("_cards"), lambda c: c["card_html"]), "")
+    return ctx.withColumn("cards_html", joined).drop("_cards")
+
+
 def report_html(ctx: DataFrame) -> Column:
-    """A complete HTML document from one ``report_context`` row."""
-    cards = F.array_join(F.transform(F.col("feedback_rows"), _card_from_struct), "")
+    """A complete HTML document from one ``rendered_context`` row."""
+    cards = F.col("cards_html")
     return F.concat(
         F.lit('<!DOCTYPE html><html><head><meta charset="utf-8"><title>Weekly Member Feedback</title></head>'),
         F.lit('<body><div class="report"><h1>Hi, '),
@@ -118,5 +144,5 @@ def report_html(ctx: DataFrame) -> Column:
 
 def render_reports(feedback: DataFrame, generated_at: dt.datetime) -> DataFrame:
     """One HTML report per (coach spelling, week)."""
-    ctx = report_context(feedback, generated_at)
+    ctx = rendered_context(feedback, generated_at)
     return ctx.select(*GROUP, report_html(ctx).alias("html_body"))

@@ -55,13 +55,13 @@ def nest_by_coach(feedback: DataFrame) -> DataFrame:
     return feedback.groupBy(*GROUP).agg(ordered_rows().alias("feedback_rows"))
 
 
-def report_context(feedback: DataFrame, generated_at: dt.datetime) -> DataFrame:
-    """The variables one report shows, one row per (coach spelling, week)."""
+def summarise(feedback: DataFrame, generated_at: dt.datetime, rows: Column, rows_name: str) -> DataFrame:
+    """Report variables per (coach spelling, week) with ``rows`` as the nested rows aggregate."""
     grouped = feedback.groupBy(*GROUP).agg(
         header_email().alias("coach_email"),
         F.count(F.lit(1)).alias("total_responses"),
         mean_rating(F.col("rating")).alias("avg_rating"),
-        ordered_rows().alias("feedback_rows"),
+        rows.alias(rows_name),
     )
     return grouped.select(
         "coach_name",
@@ -71,11 +71,16 @@ def report_context(feedback: DataFrame, generated_at: dt.datetime) -> DataFrame:
         "total_responses",
         "avg_rating",
         F.lit(MAX_RATING).alias("max_rating"),
-        "feedback_rows",
+        rows_name,
         F.lit(generated_label(generated_at)).alias("generated_label"),
     )
 
 
+def report_context(feedback: DataFrame, generated_at: dt.datetime) -> DataFrame:
+    """The variables one report shows, one row per (coach spelling, week)."""
+    return summarise(feedback, generated_at, ordered_rows(), "feedback_rows")
+
+
 def all_weeks_summaries(feedback: DataFrame) -> DataFrame:
     """Weekly count and mean rating per coach spelling over the whole history."""
     return feedback.groupBy(*GROUP).agg(

@@ -19,9 +19,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Strict JSON ends its top-level container with '}' or ']' plus JSON blanks.
-# Spark's parser stops after the first value, so trailing text is refused here.
-_CLOSED_CONTAINER = r"[}\]][ \t\n\r]*$"
+# The four JSON blank characters that may follow the top-level value.
+_JSON_BLANKS = " \t\n\r"
+
+# The entry members the reports read, typed as text. Casting a variant object
+# to this struct reads the four members in one pass; a member that is an object
+# or array becomes its compact JSON text, JSON null becomes NULL.
+ENTRY_TYPE = "struct<name:string,text:string,type:string,prettyFormat:string,answer:string>"
+
+
+def closes_container(answers: Column) -> Column:
+    """Whether the text ends with '}' or ']' followed only by JSON blanks.
+
+    Spark's parser stops after the first value, so text trailing a complete
+    document would otherwise be accepted. The common case is decided from the
+    last byte; only text that ends in a blank is trimmed and tested again.
+    """
+    ends_closed = answers.endswith("}") | answers.endswith("]")
+    ends_blank = answers.endswith(" ") | answers.endswith("\t") | answers.endswith("\n") | answers.endswith("\r")
+    trimmed = F.rtrim(answers, F.lit(_JSON_BLANKS))
+    return ends_closed | (ends_blank & (trimmed.endswith("}") | trimmed.endswith("]")))
 
 
 def parse_document(answers: Column) -> Column:
@@ -36,9 +53,7 @@ def with_entries(df: DataFrame, answers: str = "answers", out: str = "_entries")
     column, so Catalyst keeps them as separate projections instead of inlining
     the parse into every use.
     """
-    staged = df.withColumn("_doc", parse_document(F.col(answers))).withColumn(
-        "_closed", F.col(answers).rlike(_CLOSED_CONTAINER)
-    )
+    staged = df.withColumn("_doc", parse_document(F.col(answers))).withColumn("_closed", closes_container(F.col(answers)))
     as_object = F.map_entries(F.try_variant_get(F.col("_doc"), "$", "map<string,variant>"))
     as_array = F.transform(
         F.try_variant_get(F.col("_doc"), "$", "array<variant>"),
@@ -50,6 +65,38 @@ def with_entries(df: DataFrame, answers: str = "answers", out: str = "_entries")
     return staged.drop("_doc", "_closed", "_raw_entries")
 
 
+def with_entry_values(df: DataFrame, answers: str = "answers", out: str = "_values") -> DataFrame:
+    """Add each readable document's entries as ``array<ENTRY_TYPE>`` (NULL when unreadable).
+
+    The whole document is cast to typed entries at once. Only when that cast
+    fails (an entry that is not an object) are the entries converted one by
+    one, which gives the same values with NULL members for such entries.
+    """
+    staged = df.withColumn("_doc", parse_document(F.col(answers))).withColumn("_closed", closes_container(F.col(answers)))
+    typed = F.coalesce(
+        F.map_values(F.try_variant_get(F.col("_doc"), "$", f"map<string,{ENTRY_TYPE}>")),
+        F.try_variant_get(F.col("_doc"), "$", f"array<{ENTRY_TYPE}>"),
+    )
+    raw = F.coalesce(
+        F.map_values(F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")),
+        F.try_variant_get(F.col("_doc"), "$", "array<variant>"),
+    )
+    one_by_one = F.transform(
+        raw,
+        lambda v: F.struct(
+            entry_name(v).alias("name"),
+            entry_text(v).alias("text"),
+            entry_type(v).alias("type"),
+            F.try_variant_get(v, "$.prettyFormat", "string").alias("prettyFormat"),
+            F.try_variant_get(v, "$.answer", "string").alias("answer"),
+        ),
+    )
+    staged = staged.withColumn("_raw_values", F.coalesce(typed, one_by_one))
+    readable = F.col("_closed") & (F.size(F.col("_raw_values")) > 0)
+    staged = staged.withColumn(out, F.when(readable, F.col("_raw_values")))
+    return staged.drop("_doc", "_closed", "_raw_values")
+
+
 def entry_name(value: Column) -> Column:
     return F.try_variant_get(value, "$.name", "string")
 
@@ -99,7 +146,7 @@ def unreadable_reason(answers: Column) -> Column:
     return (
         F.when(answers.isNull(), F.lit("null"))
         .when(doc.isNull(), F.lit("unparsed"))
-        .when(~answers.rlike(_CLOSED_CONTAINER) & (is_object.isNotNull() | is_array.isNotNull()), F.lit("invalid_json"))
+        .when(~closes_container(answers) & (is_object.isNotNull() | is_array.isNotNull()), F.lit("invalid_json"))
         .when(is_object.isNull() & is_array.isNull(), F.lit("not_container"))
         .when(size == 0, F.lit("empty"))
     )
