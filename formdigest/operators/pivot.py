@@ -70,7 +70,7 @@ def best_values(values: Column, rules=DEFAULT_RULES) -> Column:
     init = F.struct(*[F.lit(None).cast("long" if r.numeric else "string").alias(r.field) for r in rules])
 
     def step(acc: Column, entry: Column) -> Column:
-        answer = F.coalesce(entry["prettyFormat"], entry["answer"])
+        answer = D.resolve_typed_answer(entry)
         picked = []
         for r in rules:
             value = leading_integer(answer) if r.numeric else answer

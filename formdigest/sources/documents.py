@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 # The four JSON blank characters that may follow the top-level value.
 _JSON_BLANKS = " \t\n\r"
 
-# The entry members the reports read, typed as text. Casting a variant object
-# to this struct reads the four members in one pass; a member that is an object
-# or array becomes its compact JSON text, JSON null becomes NULL.
-ENTRY_TYPE = "struct<name:string,text:string,type:string,prettyFormat:string,answer:string>"
+# The entry members the field rules read. Casting a variant object to this
+# struct reads them in one pass: name and text as text, the two answer members
+# left as variants so that only answers a rule picks are rendered as text.
+ENTRY_TYPE = "struct<name:string,text:string,prettyFormat:variant,answer:variant>"
 
 
 def closes_container(answers: Column) -> Column:
@@ -86,9 +86,8 @@ def with_entry_values(df: DataFrame, answers: str = "answers", out: str = "_valu
         lambda v: F.struct(
             entry_name(v).alias("name"),
             entry_text(v).alias("text"),
-            entry_type(v).alias("type"),
-            F.try_variant_get(v, "$.prettyFormat", "string").alias("prettyFormat"),
-            F.try_variant_get(v, "$.answer", "string").alias("answer"),
+            F.try_variant_get(v, "$.prettyFormat", "variant").alias("prettyFormat"),
+            entry_answer(v).alias("answer"),
         ),
     )
     staged = staged.withColumn("_raw_values", F.coalesce(typed, one_by_one))
@@ -126,6 +125,14 @@ def resolve_answer(value: Column) -> Column:
     )
 
 
+def resolve_typed_answer(entry: Column) -> Column:
+    """:func:`resolve_answer` for an entry of type :data:`ENTRY_TYPE`."""
+    return F.coalesce(
+        F.try_variant_get(entry["prettyFormat"], "$", "string"),
+        F.try_variant_get(entry["answer"], "$", "string"),
+    )
+
+
 def answer_json(value: Column) -> Column:
     """Compact JSON of an object or array answer; NULL for other answers."""
     text = F.to_json(entry_answer(value))
