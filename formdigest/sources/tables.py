@@ -101,3 +101,37 @@ def typed_submissions(submissions: DataFrame) -> DataFrame:
         F.col("created_at").cast("timestamp_ntz").alias("created_at"),
         F.col("form_id").cast("string").alias("form_id"),
     )
+
+
+def read_warehouse_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+    fetch_size: int = 10_000,
+) -> DataFrame:
+    """Read a SQL database table in ``num_partitions`` parallel ranges, names lower-cased.
+
+    Each task reads one stride of ``partition_column`` (a numeric, date or
+    timestamp column) between the bounds; rows outside them land in the first
+    or last range, so none are lost. Filters and column choices applied
+    afterwards are sent to the database where the driver supports it. Size the
+    partition count so that each range fits one task, and keep it below what
+    the database accepts as concurrent sessions.
+    """
+    options = dict(properties or {})
+    options["fetchsize"] = str(fetch_size)
+    df = spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=options,
+    )
+    return lowercase_columns(df)
