@@ -35,11 +35,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
     Uses ``spark.checkpoint.dir`` as the cluster sets it. Only when it is
-    unset (a local run) is a fresh local folder created and registered.
+    unset on a local master is a fresh local folder created and registered;
+    on a cluster an unset folder is an error, because a machine-local folder
+    would not survive the loss of an executor.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for this job's checkpoints and tables")
         path = tempfile.mkdtemp(prefix="formdigest-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
