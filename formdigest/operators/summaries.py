@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formdigest.functions.numbers import mean_rating
+from formdigest.functions.numbers import mean_rating, round_one_decimal
 from formdigest.functions.periods import generated_label, long_date_label
 from formdigest.functions.text import normalize_key
 from formdigest.operators.ordering import newest_first_position
@@ -102,6 +102,27 @@ def summaries_by_normalized_coach(feedback: DataFrame) -> DataFrame:
     )
 
 
+def coach_rating_trend(feedback: DataFrame) -> DataFrame:
+    """Per coach identity and week with feedback: mean rating and its change since the coach's previous such week.
+
+    The weekly summary is a partial aggregate; the window then runs over one
+    row per (coach, week), so a coach's partition holds as many rows as it has
+    weeks, however many responses they carry.
+    """
+    keyed = feedback.withColumn("coach_key", normalize_key(F.col("coach_name")))
+    weekly = keyed.groupBy("coach_key", "week_start").agg(
+        F.count(F.lit(1)).alias("total_responses"),
+        mean_rating(F.col("rating")).alias("avg_rating"),
+    )
+    earlier = Window.partitionBy("coach_key").orderBy("week_start")
+    trend = weekly.select(
+        "*",
+        F.lag("week_start").over(earlier).alias("previous_week_start"),
+        F.lag("avg_rating").over(earlier).alias("previous_avg_rating"),
+    )
+    return trend.withColumn("rating_change", round_one_decimal(F.col("avg_rating") - F.col("previous_avg_rating")))
+
+
 def rating_rounding_pairs(feedback: DataFrame) -> DataFrame:
     """Distinct (sum, count) of each group's non-NULL ratings with the printed mean."""
     sums = feedback.groupBy(*GROUP).agg(

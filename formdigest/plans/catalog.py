@@ -319,6 +319,14 @@ def summaries_by_normalized_coach(spark: SparkSession, d: str) -> DataFrame:
     return S.summaries_by_normalized_coach(_weekly(spark, d))
 
 
+def coach_rating_trend(spark: SparkSession, d: str) -> DataFrame:
+    return S.coach_rating_trend(_all_weeks(spark, d))
+
+
+def consent_outcomes(spark: SparkSession, d: str) -> DataFrame:
+    return DG.consent_outcomes(_project(spark, d))
+
+
 # Labels -------------------------------------------------------------------
 
 

@@ -1,0 +1,15 @@
+WITH
+-- @base
+weekly AS (
+SELECT lower(trim(coach_name, ' ')) AS coach_key, week_start,
+  count(*) AS total_responses,
+  CAST(printf('%.1f', avg(CAST(rating AS DOUBLE))) AS DOUBLE) AS avg_rating
+FROM feedback_all GROUP BY 1, 2
+),
+_q AS (
+SELECT coach_key, week_start, total_responses, avg_rating,
+  lag(week_start) OVER (PARTITION BY coach_key ORDER BY week_start) AS previous_week_start,
+  lag(avg_rating) OVER (PARTITION BY coach_key ORDER BY week_start) AS previous_avg_rating
+FROM weekly
+)
+SELECT *, CAST(printf('%.1f', avg_rating - previous_avg_rating) AS DOUBLE) AS rating_change FROM _q

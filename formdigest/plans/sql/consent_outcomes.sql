@@ -1,0 +1,9 @@
+WITH
+-- @base
+_q AS (
+SELECT week_start,
+  CASE WHEN NOT consent_to_share THEN 'declined' WHEN share_anonymized THEN 'anonymous' ELSE 'named' END AS outcome,
+  count(*) AS responses
+FROM projected GROUP BY 1, 2
+)
+SELECT * FROM _q
