@@ -139,23 +139,46 @@ def answer_json(value: Column) -> Column:
     return F.when(F.substring(text, 1, 1).isin("{", "["), text)
 
 
+def starts_container(answers: Column) -> Column:
+    """Whether the first non-blank character is '{' or '['.
+
+    For text Spark parses, this is exactly whether the top level is an object
+    or an array, read from the start of the text instead of the parsed value.
+    """
+    head = F.ltrim(answers, F.lit(_JSON_BLANKS))
+    return head.startswith("{") | head.startswith("[")
+
+
+def empty_container(answers: Column) -> Column:
+    """For a parsed object or array: whether it has no members (``{}``, ``[ ]``)."""
+    return answers.rlike(r"^[ \t\n\r]*[\[{][ \t\n\r]*[\]}]")
+
+
 def unreadable_reason(answers: Column) -> Column:
     """Why a document cannot be read, decided in Spark where it can be.
 
     Returns 'null', 'invalid_json', 'not_container', 'empty', the marker
     'unparsed' for text Spark's parser refused (named later by
-    :func:`classify_unparsed`), or NULL for a readable document.
+    :func:`classify_unparsed`), or NULL for a readable document. The parse
+    appears once in the chain; the other tests read only the ends of the text.
     """
-    doc = parse_document(answers)
-    is_object = F.try_variant_get(doc, "$", "map<string,variant>")
-    is_array = F.try_variant_get(doc, "$", "array<variant>")
-    size = F.coalesce(F.size(is_object), F.size(is_array))
     return (
         F.when(answers.isNull(), F.lit("null"))
-        .when(doc.isNull(), F.lit("unparsed"))
-        .when(~closes_container(answers) & (is_object.isNotNull() | is_array.isNotNull()), F.lit("invalid_json"))
-        .when(is_object.isNull() & is_array.isNull(), F.lit("not_container"))
-        .when(size == 0, F.lit("empty"))
+        .when(parse_document(answers).isNull(), F.lit("unparsed"))
+        .when(~starts_container(answers), F.lit("not_container"))
+        .when(~closes_container(answers), F.lit("invalid_json"))
+        .when(empty_container(answers), F.lit("empty"))
+    )
+
+
+def readable_document(answers: Column) -> Column:
+    """Whether :func:`unreadable_reason` would be NULL, with one parse and no branches."""
+    return (
+        answers.isNotNull()
+        & starts_container(answers)
+        & closes_container(answers)
+        & ~empty_container(answers)
+        & parse_document(answers).isNotNull()
     )
 
 

@@ -58,7 +58,7 @@ def unreadable_answer_documents(submissions: DataFrame) -> DataFrame:
 
 def clean_submissions(submissions: DataFrame) -> DataFrame:
     """Distinct readable submissions: exact reloads collapse, edits stay."""
-    readable = with_reason(submissions).where(F.col("_reason").isNull())
+    readable = submissions.where(D.readable_document(F.col("answers")))
     return readable.select(*CLEAN_COLUMNS).dropDuplicates(CLEAN_COLUMNS)
 
 
