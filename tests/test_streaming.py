@@ -1,7 +1,5 @@
 """The streamed feedback relation equals the batch one, whatever the arrival order."""
 
-import datetime as dt
-
 from formdigest.operators.feedback import weekly_feedback
 from formdigest.sources.tables import read_coaches, read_submissions
 from formdigest.streaming import feedback_stream
@@ -21,4 +19,3 @@ def test_stream_matches_batch(spark, odd, scratch_dir):
     assert spark_rows(streamed) == spark_rows(batch)
     sums = feedback_stream.stream_coach_week_summaries(spark, src, coaches, scratch_dir + "/state2", files_per_trigger=3)
     assert sums.count() == batch.select("coach_name", "week_start").distinct().count()
-    assert dt is not None
