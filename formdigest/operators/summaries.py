@@ -45,9 +45,13 @@ def avg_rating(feedback: DataFrame) -> DataFrame:
 
 
 def ordered_rows() -> Column:
-    """Aggregate: the group's rows as structs, newest first (created_at, then id, descending)."""
-    collected = F.sort_array(F.collect_list(F.struct(*CARD_FIELDS)), asc=False)
-    return collected
+    """Aggregate: the group's rows as structs, newest first (created_at, then id, descending).
+
+    Each row is collected behind its sort key, sorted once, and unwrapped, so
+    the order does not depend on the field order of the row struct.
+    """
+    keyed = F.struct(F.col("created_at").alias("k1"), F.col("submission_id").alias("k2"), F.struct(*CARD_FIELDS).alias("row"))
+    return F.transform(F.sort_array(F.collect_list(keyed), asc=False), lambda x: x["row"])
 
 
 def nest_by_coach(feedback: DataFrame) -> DataFrame:
