@@ -3,6 +3,7 @@
 import contextlib
 import datetime as dt
 import io
+import re
 
 from formdigest.operators.feedback import weekly_feedback
 from formdigest.operators.outbox import build_outbox
@@ -35,3 +36,19 @@ def test_documents_are_parsed_once_per_row(spark, sf001):
     fb = weekly_feedback(read_submissions(spark, sf001), read_coaches(spark, sf001), as_of=dt.date(2024, 12, 30))
     plan = fb._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_clean_load_parses_each_document_once(spark, sf001):
+    from formdigest.sources.loading import clean_submissions
+
+    plan = clean_submissions(read_submissions(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_full_history_pivot_stays_in_the_jvm(spark, sf001):
+    from formdigest.operators.pivot import pivot_answers
+
+    plan = _plan(pivot_answers(read_submissions(spark, sf001)))
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "Generate" not in plan
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
