@@ -62,6 +62,17 @@ def clean_submissions(submissions: DataFrame) -> DataFrame:
     return readable.select(*CLEAN_COLUMNS).dropDuplicates(CLEAN_COLUMNS)
 
 
+def _time_ordered(rows: DataFrame, key: str) -> DataFrame:
+    """Rows to store under ``key``, sorted by ``created_at`` inside each task.
+
+    The sort needs no extra shuffle; it makes every stored file's row groups
+    cover short time spans, so a week filter on the clean table skips the rest
+    through Parquet statistics. Leading with the partition column satisfies
+    the writer's own ordering, so it does not sort again and lose this one.
+    """
+    return rows.withColumn("mark", F.lit(key)).sortWithinPartitions("mark", "created_at")
+
+
 def _mark_key(mark: dt.datetime) -> str:
     return mark.strftime("%Y%m%dT%H%M%S%f")
 
@@ -104,7 +115,7 @@ def load_increment(
         if oldest is not None:
             stored = stored.where(F.col("created_at") >= ntz_literal(oldest))
         fresh = fresh.join(stored, on=[fresh[c].eqNullSafe(stored[c]) for c in CLEAN_COLUMNS], how="left_anti")
-    run_id = store.write_run(fresh.withColumn("mark", F.lit(key)), table_path, "mark")
+    run_id = store.write_run(_time_ordered(fresh, key), table_path, "mark")
     q_run = store.write_run(unreadable_answer_documents(batch).withColumn("mark", F.lit(key)), quarantine_path, "mark")
     store.commit(spark, quarantine_path, key, q_run)
     store.commit(spark, table_path, key, run_id)
@@ -126,7 +137,7 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
 def load_submissions(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str, key: str = "full") -> None:
     """Load every raw row: clean rows to the table, unreadable ones to the quarantine."""
-    run_id = store.write_run(clean_submissions(raw).withColumn("mark", F.lit(key)), table_path, "mark")
+    run_id = store.write_run(_time_ordered(clean_submissions(raw), key), table_path, "mark")
     q_run = store.write_run(unreadable_answer_documents(raw).withColumn("mark", F.lit(key)), quarantine_path, "mark")
     store.commit(spark, quarantine_path, key, q_run)
     store.commit(spark, table_path, key, run_id)
