@@ -52,3 +52,10 @@ def test_full_history_pivot_stays_in_the_jvm(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "Generate" not in plan
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+
+
+def test_report_aggregates_combine_before_the_shuffle(spark, sf001):
+    fb = weekly_feedback(read_submissions(spark, sf001), read_coaches(spark, sf001), as_of=dt.date(2024, 12, 30))
+    plan = _plan(build_outbox(fb, dt.datetime(2024, 12, 30, 7), "reports@example.com"))
+    assert "partial_count" in plan and "partial_avg" in plan and "partial_collect_list" in plan
+    assert "Window" not in plan
