@@ -106,6 +106,23 @@ def summaries_by_normalized_coach(feedback: DataFrame) -> DataFrame:
     )
 
 
+def team_week_summaries(feedback: DataFrame, coaches: DataFrame) -> DataFrame:
+    """Per directory team and week: consented responses, coaches reached and mean rating.
+
+    Each feedback row is credited to the team of every directory record its
+    coach address belongs to (a NULL team stays a group of its own). The
+    directory side is reduced to distinct (address, team) pairs, which is as
+    small as the directory, and all measures are partial aggregates.
+    """
+    teams = coaches.where(F.col("coach_email").isNotNull()).select("coach_email", "team").distinct()
+    credited = feedback.join(teams, on="coach_email", how="inner")
+    return credited.groupBy("team", "week_start").agg(
+        F.count(F.lit(1)).alias("total_responses"),
+        F.count_distinct("coach_email").alias("coaches"),
+        mean_rating(F.col("rating")).alias("avg_rating"),
+    )
+
+
 def coach_rating_trend(feedback: DataFrame) -> DataFrame:
     """Per coach identity and week with feedback: mean rating and its change since the coach's previous such week.
 

@@ -323,6 +323,10 @@ def coach_rating_trend(spark: SparkSession, d: str) -> DataFrame:
     return S.coach_rating_trend(_all_weeks(spark, d))
 
 
+def team_week_summaries(spark: SparkSession, d: str) -> DataFrame:
+    return S.team_week_summaries(_all_weeks(spark, d), _coaches(spark, d))
+
+
 def consent_outcomes(spark: SparkSession, d: str) -> DataFrame:
     return DG.consent_outcomes(_project(spark, d))
 

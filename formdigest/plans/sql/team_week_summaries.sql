@@ -1,0 +1,14 @@
+WITH
+-- @base
+teams AS (
+SELECT DISTINCT coach_email, team FROM coach_directory WHERE coach_email IS NOT NULL
+),
+_q AS (
+SELECT t.team, f.week_start,
+  count(*) AS total_responses,
+  count(DISTINCT f.coach_email) AS coaches,
+  CAST(printf('%.1f', avg(CAST(f.rating AS DOUBLE))) AS DOUBLE) AS avg_rating
+FROM feedback_all f JOIN teams t ON f.coach_email = t.coach_email
+GROUP BY t.team, f.week_start
+)
+SELECT * FROM _q
