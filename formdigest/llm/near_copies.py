@@ -138,8 +138,8 @@ def similar_pairs(bands: DataFrame, sets: DataFrame) -> DataFrame:
     """Similar pairs that connect the members of every band value; ``bands`` has (band, node)."""
     found = None
     while True:
-        # Another draw per band value picks another centre, so a text meets several.
-        centre = F.min(F.struct(F.xxhash64("band", "node").alias("draw"), "node"))["node"]
+        # Band values draw one of two centres, so a text meets few in all its bands.
+        centre = F.min(F.struct(F.xxhash64(F.pmod("band", F.lit(2)), "node").alias("draw"), "node"))["node"]
         shared = bands.groupBy("band").agg(centre.alias("root"), F.count("*").alias("members")).where("members > 1")
         dealt = bands.join(shared, "band")
         few = dealt.where(F.col("members") <= FEW).select("band", "node")
