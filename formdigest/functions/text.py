@@ -40,10 +40,11 @@ def like_pattern(text: Column, pattern: str | Column, ignore_case: bool = False)
     """SQL LIKE (``%`` any run, ``_`` one character) over the whole text.
 
     A doubled ``%%`` (written to escape parameter binding) means one ``%``.
-    With ``ignore_case`` both sides are lower-cased first.
+    A backslash stands for itself. With ``ignore_case`` both sides are lower-cased first.
     """
     pat = F.lit(pattern) if isinstance(pattern, str) else pattern
     pat = F.regexp_replace(pat, F.lit("%%"), F.lit("%"))
+    pat = F.replace(pat, F.lit("\\"), F.lit("\\\\"))
     if ignore_case:
         return F.like(F.lower(text), F.lower(pat))
     return F.like(text, pat)

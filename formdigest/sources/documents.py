@@ -28,22 +28,28 @@ _JSON_BLANKS = " \t\n\r"
 ENTRY_TYPE = "struct<name:string,text:string,prettyFormat:variant,answer:variant>"
 
 
-def closes_container(answers: Column) -> Column:
-    """Whether the text ends with '}' or ']' followed only by JSON blanks.
-
-    Spark's parser stops after the first value, so text trailing a complete
-    document would otherwise be accepted. The common case is decided from the
-    last byte; only text that ends in a blank is trimmed and tested again.
-    """
-    ends_closed = answers.endswith("}") | answers.endswith("]")
-    ends_blank = answers.endswith(" ") | answers.endswith("\t") | answers.endswith("\n") | answers.endswith("\r")
-    trimmed = F.rtrim(answers, F.lit(_JSON_BLANKS))
-    return ends_closed | (ends_blank & (trimmed.endswith("}") | trimmed.endswith("]")))
+# Spark's parser stops after the first complete value. The document is
+# therefore parsed as the first of two array elements: only if nothing else
+# stood in the text is the second one this marker.
+_END = "\u0001end of document"
+# Limits high enough for any document that fits a column.
+_PARSER = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": "1000000",
+    "maxNumLen": "100000000",
+    "maxStringLen": "2147483647",
+}
 
 
 def parse_document(answers: Column) -> Column:
-    """The document as a variant; NULL for NULL, invalid JSON or repeated keys."""
-    return F.try_parse_json(answers)
+    """A variant array of the document and an end marker; NULL for invalid JSON or repeated keys."""
+    return F.from_json(F.concat(F.lit("["), answers, F.lit(',"' + _END.replace("\u0001", "\\u0001") + '"]')), "variant", _PARSER)
+
+
+def is_whole(parsed: Column) -> Column:
+    """Whether the parsed text was one JSON value and nothing else."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == _END, F.lit(False))
 
 
 def with_entries(df: DataFrame, answers: str = "answers", out: str = "_entries") -> DataFrame:
@@ -53,10 +59,10 @@ def with_entries(df: DataFrame, answers: str = "answers", out: str = "_entries")
     column, so Catalyst keeps them as separate projections instead of inlining
     the parse into every use.
     """
-    staged = df.withColumn("_doc", parse_document(F.col(answers))).withColumn("_closed", closes_container(F.col(answers)))
-    as_object = F.map_entries(F.try_variant_get(F.col("_doc"), "$", "map<string,variant>"))
+    staged = df.withColumn("_doc", parse_document(F.col(answers))).withColumn("_closed", is_whole(F.col("_doc")))
+    as_object = F.map_entries(F.try_variant_get(F.col("_doc"), "$[0]", "map<string,variant>"))
     as_array = F.transform(
-        F.try_variant_get(F.col("_doc"), "$", "array<variant>"),
+        F.try_variant_get(F.col("_doc"), "$[0]", "array<variant>"),
         lambda value, pos: F.struct(pos.cast("string").alias("key"), value.alias("value")),
     )
     staged = staged.withColumn("_raw_entries", F.coalesce(as_object, as_array))
@@ -72,14 +78,14 @@ def with_entry_values(df: DataFrame, answers: str = "answers", out: str = "_valu
     fails (an entry that is not an object) are the entries converted one by
     one, which gives the same values with NULL members for such entries.
     """
-    staged = df.withColumn("_doc", parse_document(F.col(answers))).withColumn("_closed", closes_container(F.col(answers)))
+    staged = df.withColumn("_doc", parse_document(F.col(answers))).withColumn("_closed", is_whole(F.col("_doc")))
     typed = F.coalesce(
-        F.map_values(F.try_variant_get(F.col("_doc"), "$", f"map<string,{ENTRY_TYPE}>")),
-        F.try_variant_get(F.col("_doc"), "$", f"array<{ENTRY_TYPE}>"),
+        F.map_values(F.try_variant_get(F.col("_doc"), "$[0]", f"map<string,{ENTRY_TYPE}>")),
+        F.try_variant_get(F.col("_doc"), "$[0]", f"array<{ENTRY_TYPE}>"),
     )
     raw = F.coalesce(
-        F.map_values(F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")),
-        F.try_variant_get(F.col("_doc"), "$", "array<variant>"),
+        F.map_values(F.try_variant_get(F.col("_doc"), "$[0]", "map<string,variant>")),
+        F.try_variant_get(F.col("_doc"), "$[0]", "array<variant>"),
     )
     one_by_one = F.transform(
         raw,
@@ -160,13 +166,12 @@ def unreadable_reason(answers: Column) -> Column:
     Returns 'null', 'invalid_json', 'not_container', 'empty', the marker
     'unparsed' for text Spark's parser refused (named later by
     :func:`classify_unparsed`), or NULL for a readable document. The parse
-    appears once in the chain; the other tests read only the ends of the text.
+    appears once in the chain; the other tests read only the start of the text.
     """
     return (
         F.when(answers.isNull(), F.lit("null"))
-        .when(parse_document(answers).isNull(), F.lit("unparsed"))
+        .when(~is_whole(parse_document(answers)), F.lit("unparsed"))
         .when(~starts_container(answers), F.lit("not_container"))
-        .when(~closes_container(answers), F.lit("invalid_json"))
         .when(empty_container(answers), F.lit("empty"))
     )
 
@@ -176,9 +181,8 @@ def readable_document(answers: Column) -> Column:
     return (
         answers.isNotNull()
         & starts_container(answers)
-        & closes_container(answers)
         & ~empty_container(answers)
-        & parse_document(answers).isNotNull()
+        & is_whole(parse_document(answers))
     )
 
 
@@ -202,7 +206,7 @@ def _reason_for_unparsed(text: str | None) -> str | None:
         raise ValueError(name)
 
     try:
-        json.loads(text, object_pairs_hook=pairs, parse_constant=no_constants)
+        json.loads(text, object_pairs_hook=pairs, parse_constant=no_constants, parse_int=str)
     except (ValueError, RecursionError):
         return "invalid_json"
     return "duplicate_key" if seen_repeat else "invalid_json"

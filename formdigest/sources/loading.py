@@ -91,8 +91,7 @@ def load_increment(
 ) -> None:
     """Merge the raw rows with ``h0 < loaded_at <= h1`` into the clean table.
 
-    Rows already stored by earlier loads (marks up to ``h0``) are not added
-    again; the load is committed under ``h1`` in both the table and the
+    Rows already stored under any other mark are not added again; the load is committed under ``h1`` in both the table and the
     quarantine, and committing records the new high-water mark. Rerunning the
     same marks replaces that load with identical rows.
     """
@@ -104,14 +103,14 @@ def load_increment(
     batch = raw.where(window)
     key = _mark_key(h1)
 
-    earlier = [m for m in _committed_marks(spark, table_path) if h0 is not None and m <= _mark_key(h0)]
+    others = [m for m in _committed_marks(spark, table_path) if m != key]
     fresh = clean_submissions(batch)
-    if earlier:
+    if others:
         # A reload repeats created_at, so only stored rows from the batch's
         # earliest creation time onward can match; Parquet statistics skip
         # the older row groups.
         oldest = batch.agg(F.min("created_at")).first()[0]
-        stored = store.read_committed(spark, table_path, "mark", CLEAN_SCHEMA, keys=set(earlier))
+        stored = store.read_committed(spark, table_path, "mark", CLEAN_SCHEMA, keys=set(others))
         if oldest is not None:
             stored = stored.where(F.col("created_at") >= ntz_literal(oldest))
         fresh = fresh.join(stored, on=[fresh[c].eqNullSafe(stored[c]) for c in CLEAN_COLUMNS], how="left_anti")
@@ -135,9 +134,13 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return store.read_committed(spark, quarantine_path, "mark", QUARANTINE_SCHEMA)
 
 
-def load_submissions(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str, key: str = "full") -> None:
-    """Load every raw row: clean rows to the table, unreadable ones to the quarantine."""
-    run_id = store.write_run(_time_ordered(clean_submissions(raw), key), table_path, "mark")
-    q_run = store.write_run(unreadable_answer_documents(raw).withColumn("mark", F.lit(key)), quarantine_path, "mark")
-    store.commit(spark, quarantine_path, key, q_run)
-    store.commit(spark, table_path, key, run_id)
+def load_submissions(
+    spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str, mark: dt.datetime | None = None
+) -> None:
+    """Load every raw row up to ``mark``: clean rows to the table, unreadable ones to the quarantine.
+
+    The load is committed under its mark like any increment, by default the
+    newest ``loaded_at``, so increments can follow it.
+    """
+    mark = mark or raw.agg(F.max("loaded_at")).first()[0] or dt.datetime(1970, 1, 1)
+    load_increment(spark, raw, table_path, quarantine_path, None, mark)

@@ -39,3 +39,21 @@ def test_incremental_load_is_idempotent(spark, scratch_dir):
     assert inc == full
     assert loading.read_quarantine(spark, q).count() == 1
     assert loading.high_water_mark(spark, t) == h2.strftime("%Y%m%dT%H%M%S%f")
+
+
+def test_increment_after_a_full_load_stores_nothing_twice(spark, scratch_dir):
+    t, q = scratch_dir + "/t", scratch_dir + "/q"
+    day = dt.timedelta(days=1)
+    first = [submission("1", feedback_doc(), loaded_at=T0)]
+    later = [
+        submission("1", feedback_doc(), loaded_at=T0 + day),
+        submission("1", feedback_doc(rating="2"), loaded_at=T0 + day, updated_at=T0 + day),
+        submission("2", feedback_doc(), loaded_at=T0 + day),
+    ]
+    loading.load_submissions(spark, submissions_df(spark, first), t, q)
+    everything = submissions_df(spark, first + later)
+    for _ in range(2):
+        loading.load_increment(spark, everything, t, q, T0, T0 + 2 * day)
+    want = sorted(map(tuple, loading.clean_submissions(everything).collect()))
+    assert sorted(map(tuple, loading.read_clean(spark, t).collect())) == want
+    assert loading.high_water_mark(spark, t) == (T0 + 2 * day).strftime("%Y%m%dT%H%M%S%f")

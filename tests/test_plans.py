@@ -35,14 +35,14 @@ def test_report_path_has_no_python_and_reads_four_columns(spark, sf001):
 def test_documents_are_parsed_once_per_row(spark, sf001):
     fb = weekly_feedback(read_submissions(spark, sf001), read_coaches(spark, sf001), as_of=dt.date(2024, 12, 30))
     plan = fb._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == 1
 
 
 def test_clean_load_parses_each_document_once(spark, sf001):
     from formdigest.sources.loading import clean_submissions
 
     plan = clean_submissions(read_submissions(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == 1
 
 
 def test_full_history_pivot_stays_in_the_jvm(spark, sf001):
