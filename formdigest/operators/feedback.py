@@ -99,7 +99,9 @@ def responses(submissions: DataFrame, as_of: dt.date | None = None, week_offset:
     """
     if week_offset is not None:
         submissions = filter_relative_week(submissions, as_of, week_offset)
-    return pivot_answers(submissions, rules)
+    merged = pivot_answers(submissions, rules)
+    left_out = {r.field: F.lit(None).cast("long" if r.numeric else "string") for r in DEFAULT_RULES if r not in rules}
+    return merged.withColumns(left_out) if left_out else merged
 
 
 def weekly_feedback(
@@ -108,11 +110,15 @@ def weekly_feedback(
     as_of: dt.date | None = None,
     week_offset: int | None = -1,
     coach_filter: str | None = None,
+    rules=DEFAULT_RULES,
 ) -> DataFrame:
-    """The consented feedback rows of one calendar week (all weeks with ``week_offset=None``)."""
+    """The consented feedback rows of one calendar week (all weeks with ``week_offset=None``).
+
+    Fields whose rule is left out of ``rules`` are NULL and cost nothing.
+    """
     if week_offset is not None and as_of is None:
         raise ValueError("as_of is required when week_offset is set")
-    fb = project_feedback(responses(submissions, as_of, week_offset))
+    fb = project_feedback(responses(submissions, as_of, week_offset, rules))
     fb = filter_coach(filter_has_coach(filter_consented(fb)), coach_filter)
     return join_coaches(fb, coaches)
 

@@ -117,6 +117,7 @@ def store_outbox(spark: SparkSession, outbox: DataFrame, outbox_path: str, weeks
         store.commit(spark, outbox_path, week, run_id)
 
 
-def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
-    """All stored weeks of an outbox (empty when nothing is stored yet)."""
-    return store.read_committed(spark, outbox_path, "week", OUTBOX_SCHEMA).select(*OUTBOX_COLUMNS)
+def read_outbox(spark: SparkSession, outbox_path: str, weeks: list[dt.date] | None = None) -> DataFrame:
+    """The stored messages of all weeks, or of ``weeks`` only; other weeks' files are not opened."""
+    keys = None if weeks is None else {w.isoformat() for w in weeks}
+    return store.read_committed(spark, outbox_path, "week", OUTBOX_SCHEMA, keys).select(*OUTBOX_COLUMNS)

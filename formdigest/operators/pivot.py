@@ -60,6 +60,11 @@ DEFAULT_RULES: tuple[FieldRule, ...] = (
 )
 
 
+def rules_for(*fields: str) -> tuple[FieldRule, ...]:
+    """The default rules of some fields, for jobs that read no others."""
+    return tuple(r for r in DEFAULT_RULES if r.field in fields)
+
+
 def best_values(values: Column, rules=DEFAULT_RULES) -> Column:
     """Per document: a struct with each rule's greatest matching value.
 

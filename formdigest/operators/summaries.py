@@ -106,19 +106,18 @@ def summaries_by_normalized_coach(feedback: DataFrame) -> DataFrame:
     )
 
 
-def team_week_summaries(feedback: DataFrame, coaches: DataFrame) -> DataFrame:
+def team_week_summaries(responses: DataFrame, coaches: DataFrame) -> DataFrame:
     """Per directory team and week: consented responses, coaches reached and mean rating.
 
-    Each feedback row is credited to the team of every directory record its
-    coach address belongs to (a NULL team stays a group of its own). The
-    directory side is reduced to distinct (address, team) pairs, which is as
-    small as the directory, and all measures are partial aggregates.
+    ``responses`` are consented and name a coach, each once. A response counts
+    once for every team that lists its coach's name, however many records or
+    addresses the coach has there; a NULL team is a group of its own.
     """
-    teams = coaches.where(F.col("coach_email").isNotNull()).select("coach_email", "team").distinct()
-    credited = feedback.join(teams, on="coach_email", how="inner")
+    teams = coaches.select(normalize_key(F.col("coach_name")).alias("coach_key"), "team").where("coach_key IS NOT NULL").distinct()
+    credited = responses.withColumn("coach_key", normalize_key(F.col("coach_name"))).join(teams, "coach_key")
     return credited.groupBy("team", "week_start").agg(
         F.count(F.lit(1)).alias("total_responses"),
-        F.count_distinct("coach_email").alias("coaches"),
+        F.count_distinct("coach_key").alias("coaches"),
         mean_rating(F.col("rating")).alias("avg_rating"),
     )
 

@@ -26,7 +26,7 @@ from formdigest.operators import feedback as FB
 from formdigest.operators import outbox as OB
 from formdigest.operators import render as R
 from formdigest.operators import summaries as S
-from formdigest.operators.pivot import DEFAULT_RULES, pivot_answers, pivot_rating
+from formdigest.operators.pivot import DEFAULT_RULES, pivot_answers, pivot_rating, rules_for
 from formdigest.plans import runs
 from formdigest.session import fresh_location
 from formdigest.sources import loading
@@ -53,8 +53,15 @@ def _weekly(spark, d, week_offset=-1, coach_filter=None) -> DataFrame:
     return FB.weekly_feedback(_subs(spark, d), _coaches(spark, d), as_of=REPORT_AS_OF, week_offset=week_offset, coach_filter=coach_filter)
 
 
-def _all_weeks(spark, d) -> DataFrame:
-    return FB.weekly_feedback(_subs(spark, d), _coaches(spark, d), week_offset=None)
+def _weekly_once(spark, d) -> DataFrame:
+    """The week's feedback, built once for jobs that read it several times."""
+    return runs.stable(spark, _weekly(spark, d))
+
+
+def _all_weeks(spark, d, *fields: str) -> DataFrame:
+    """All feedback with only the named fields, besides those that decide whether a row is feedback."""
+    rules = rules_for("coach_name", "consent_raw", *fields)
+    return FB.weekly_feedback(_subs(spark, d), _coaches(spark, d), week_offset=None, rules=rules)
 
 
 def _project(spark, d) -> DataFrame:
@@ -179,23 +186,23 @@ def leading_integer_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def consent_flag_job(spark: SparkSession, d: str) -> DataFrame:
-    raw = pivot_answers(_subs(spark, d)).select("consent_raw").distinct()
+    raw = pivot_answers(_subs(spark, d), rules_for("consent_raw")).select("consent_raw").distinct()
     return raw.select("consent_raw", consent_flag(F.col("consent_raw")).alias("consent_to_share"))
 
 
 def anonymity_flag_job(spark: SparkSession, d: str) -> DataFrame:
-    raw = pivot_answers(_subs(spark, d)).select("consent_raw").distinct()
+    raw = pivot_answers(_subs(spark, d), rules_for("consent_raw")).select("consent_raw").distinct()
     return raw.select("consent_raw", anonymity_flag(F.col("consent_raw")).alias("share_anonymized"))
 
 
 def mask_member_name_job(spark: SparkSession, d: str) -> DataFrame:
-    p = pivot_answers(_subs(spark, d))
+    p = pivot_answers(_subs(spark, d), rules_for("member_name", "consent_raw"))
     masked = mask_member_name(F.col("member_name"), anonymity_flag(F.col("consent_raw")))
     return p.select("submission_id", "created_at", "form_id", masked.alias("member_name"))
 
 
 def abbreviate_name_job(spark: SparkSession, d: str) -> DataFrame:
-    names = pivot_answers(_subs(spark, d)).select("member_name").where(F.col("member_name").isNotNull()).distinct()
+    names = pivot_answers(_subs(spark, d), rules_for("member_name")).select("member_name").where(F.col("member_name").isNotNull()).distinct()
     return names.select("member_name", abbreviate_name(F.col("member_name")).alias("masked"))
 
 
@@ -242,7 +249,7 @@ def filter_coach(spark: SparkSession, d: str) -> DataFrame:
 
 
 def normalize_key_job(spark: SparkSession, d: str) -> DataFrame:
-    submitted = pivot_answers(_subs(spark, d)).select("coach_name")
+    submitted = pivot_answers(_subs(spark, d), rules_for("coach_name")).select("coach_name")
     listed = _coaches(spark, d).select("coach_name")
     names = submitted.union(listed).where(F.col("coach_name").isNotNull()).distinct()
     return names.select("coach_name", normalize_key(F.col("coach_name")).alias("coach_key"))
@@ -257,7 +264,7 @@ def weekly_feedback(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sort_newest_first(spark: SparkSession, d: str) -> DataFrame:
-    return S.sort_newest_first(_weekly(spark, d))
+    return S.sort_newest_first(_weekly_once(spark, d))
 
 
 def unmatched_coach_names(spark: SparkSession, d: str) -> DataFrame:
@@ -300,19 +307,19 @@ def avg_rating(spark: SparkSession, d: str) -> DataFrame:
 
 
 def round_one_decimal(spark: SparkSession, d: str) -> DataFrame:
-    return S.rating_rounding_pairs(_all_weeks(spark, d))
+    return S.rating_rounding_pairs(_all_weeks(spark, d, "rating"))
 
 
 def order_within_coach(spark: SparkSession, d: str) -> DataFrame:
-    return S.order_within_coach(_weekly(spark, d))
+    return S.order_within_coach(_weekly_once(spark, d))
 
 
 def order_coaches(spark: SparkSession, d: str) -> DataFrame:
-    return S.order_coaches(_weekly(spark, d))
+    return S.order_coaches(_weekly_once(spark, d))
 
 
 def all_weeks_summaries(spark: SparkSession, d: str) -> DataFrame:
-    return S.all_weeks_summaries(_all_weeks(spark, d))
+    return S.all_weeks_summaries(_all_weeks(spark, d, "rating"))
 
 
 def summaries_by_normalized_coach(spark: SparkSession, d: str) -> DataFrame:
@@ -320,11 +327,13 @@ def summaries_by_normalized_coach(spark: SparkSession, d: str) -> DataFrame:
 
 
 def coach_rating_trend(spark: SparkSession, d: str) -> DataFrame:
-    return S.coach_rating_trend(_all_weeks(spark, d))
+    return S.coach_rating_trend(_all_weeks(spark, d, "rating"))
 
 
 def team_week_summaries(spark: SparkSession, d: str) -> DataFrame:
-    return S.team_week_summaries(_all_weeks(spark, d), _coaches(spark, d))
+    merged = FB.responses(_subs(spark, d), rules=rules_for("coach_name", "consent_raw", "rating"))
+    reported = FB.filter_has_coach(FB.filter_consented(FB.project_feedback(merged)))
+    return S.team_week_summaries(reported, _coaches(spark, d))
 
 
 def consent_outcomes(spark: SparkSession, d: str) -> DataFrame:
@@ -340,27 +349,27 @@ def greeting_name_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rating_band_job(spark: SparkSession, d: str) -> DataFrame:
-    ratings = _all_weeks(spark, d).select("rating").distinct()
+    ratings = _all_weeks(spark, d, "rating").select("rating").distinct()
     return ratings.select("rating", L.rating_band(F.col("rating")).alias("band"))
 
 
 def member_label_job(spark: SparkSession, d: str) -> DataFrame:
-    pairs = _all_weeks(spark, d).select("share_anonymized", "member_name").distinct()
+    pairs = _all_weeks(spark, d, "member_name").select("share_anonymized", "member_name").distinct()
     return pairs.select("share_anonymized", "member_name", L.member_label(F.col("share_anonymized"), F.col("member_name")).alias("label"))
 
 
 def agency_suffix_job(spark: SparkSession, d: str) -> DataFrame:
-    names = _all_weeks(spark, d).select("customer_name").distinct()
+    names = _all_weeks(spark, d, "customer_name").select("customer_name").distinct()
     return names.select("customer_name", L.agency_suffix(F.col("customer_name")).alias("suffix"))
 
 
 def comment_label_job(spark: SparkSession, d: str) -> DataFrame:
-    comments = _all_weeks(spark, d).select("comments").distinct()
+    comments = _all_weeks(spark, d, "comments").select("comments").distinct()
     return comments.select("comments", L.comment_label(F.col("comments")).alias("label"))
 
 
 def rating_labels(spark: SparkSession, d: str) -> DataFrame:
-    feedback = _all_weeks(spark, d)
+    feedback = runs.stable(spark, _all_weeks(spark, d, "rating"))
     badges = feedback.select("rating").distinct().select(
         F.lit("badge").alias("kind"), F.col("rating").cast("double").alias("value"), L.badge_label(F.col("rating")).alias("label")
     )
@@ -371,7 +380,7 @@ def rating_labels(spark: SparkSession, d: str) -> DataFrame:
 
 
 def escape_html_job(spark: SparkSession, d: str) -> DataFrame:
-    comments = pivot_answers(_subs(spark, d)).select("comments").where(F.col("comments").isNotNull()).distinct()
+    comments = pivot_answers(_subs(spark, d), rules_for("comments")).select("comments").where(F.col("comments").isNotNull()).distinct()
     return comments.select("comments", escape_html(F.col("comments")).alias("escaped"))
 
 
@@ -426,9 +435,9 @@ def weekly_report_run(spark: SparkSession, d: str) -> DataFrame:
 
 def preview_report_run(spark: SparkSession, d: str) -> DataFrame:
     coaches = _coaches(spark, d)
-    path = fresh_location(spark, "preview")
+    path, production = fresh_location(spark, "preview"), fresh_location(spark, "outbox")
     result = runs.preview_report_run(
-        spark, _subs(spark, d), coaches, path, REPORT_AS_OF, sample_coach(coaches), PREVIEW_TO, GENERATED_AT, SENDER, weeks_back=1
+        spark, _subs(spark, d), coaches, path, production, REPORT_AS_OF, sample_coach(coaches), PREVIEW_TO, GENERATED_AT, SENDER, weeks_back=1
     )
     return result.outbox
 

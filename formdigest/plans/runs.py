@@ -36,7 +36,7 @@ class Sender:
     name: str | None = None
 
 
-def _stable(spark: SparkSession, df: DataFrame) -> DataFrame:
+def stable(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint in the shared work folder."""
     work_dir(spark)
     return df.checkpoint(eager=True)
@@ -49,11 +49,6 @@ def _report(result: RunResult) -> RunResult:
     return result
 
 
-def _stored_weeks(spark: SparkSession, outbox_path: str, weeks: list[dt.date]) -> DataFrame:
-    starts = [dt.datetime.combine(w, dt.time()).isoformat(sep=" ") for w in weeks]
-    return read_outbox(spark, outbox_path).where(F.col("week_start").cast("string").isin(*starts))
-
-
 def weekly_report_run(
     spark: SparkSession,
     submissions: DataFrame,
@@ -65,10 +60,10 @@ def weekly_report_run(
 ) -> RunResult:
     """Build and store last week's report messages, one per submitted coach spelling."""
     week = monday_of(as_of, -1)
-    feedback = _stable(spark, weekly_feedback(submissions, coaches, as_of=as_of, week_offset=-1))
+    feedback = stable(spark, weekly_feedback(submissions, coaches, as_of=as_of, week_offset=-1))
     outbox = build_outbox(feedback, generated_at, sender.address, sender.account_address, sender.name)
     store_outbox(spark, outbox, outbox_path, [week])
-    stored = _stored_weeks(spark, outbox_path, [week])
+    stored = read_outbox(spark, outbox_path, [week])
     return _report(RunResult(stored, run_totals(feedback), failed_coaches(stored)))
 
 
@@ -77,30 +72,30 @@ def preview_report_run(
     submissions: DataFrame,
     coaches: DataFrame,
     preview_path: str,
+    outbox_path: str,
     as_of: dt.date,
     coach: str | None,
     to: str | None,
     generated_at: dt.datetime,
     sender: Sender,
     weeks_back: int = 0,
-    outbox_path: str | None = None,
 ) -> RunResult:
     """One coach's report for this week (or ``weeks_back`` weeks earlier), sent to ``to``.
 
     Both ``coach`` and ``to`` are required; the messages are stored under
-    ``preview_path``, never in the production outbox.
+    ``preview_path``, never in the production outbox at ``outbox_path``.
     """
     if not coach or not to:
         raise ValueError("a preview needs both a coach name and an override address")
-    if outbox_path is not None and preview_path.rstrip("/") == outbox_path.rstrip("/"):
+    if preview_path.rstrip("/") == outbox_path.rstrip("/"):
         raise ValueError("previews must not be written to the production outbox")
     week = monday_of(as_of, -weeks_back)
-    feedback = _stable(spark, weekly_feedback(submissions, coaches, as_of=as_of, week_offset=-weeks_back, coach_filter=coach))
+    feedback = stable(spark, weekly_feedback(submissions, coaches, as_of=as_of, week_offset=-weeks_back, coach_filter=coach))
     outbox = build_outbox(
         feedback, generated_at, sender.address, sender.account_address, sender.name, override_to=to, subject_prefix="[TEST] "
     )
     store_outbox(spark, outbox, preview_path, [week])
-    stored = _stored_weeks(spark, preview_path, [week])
+    stored = read_outbox(spark, preview_path, [week])
     return _report(RunResult(stored, run_totals(feedback), failed_coaches(stored)))
 
 
@@ -125,10 +120,10 @@ def backfill_report_weeks(
     while w <= last_week:
         weeks.append(w)
         w += dt.timedelta(days=7)
-    feedback = _stable(spark, feedback_for_weeks(submissions, coaches, first_week, last_week))
+    feedback = stable(spark, feedback_for_weeks(submissions, coaches, first_week, last_week))
     outbox = build_outbox(feedback, generated_at, sender.address, sender.account_address, sender.name)
     store_outbox(spark, outbox, outbox_path, weeks)
-    stored = _stored_weeks(spark, outbox_path, weeks)
+    stored = read_outbox(spark, outbox_path, weeks)
     return _report(RunResult(stored, run_totals(feedback), failed_coaches(stored)))
 
 

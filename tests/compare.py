@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB statement as multisets of rows."""
+"""Results as multisets of plain rows."""
 
 from __future__ import annotations
 
@@ -6,19 +6,8 @@ import datetime as dt
 import math
 from collections import Counter
 
-import duckdb
 import pandas as pd
 
-TABLES = ("form_submissions", "coach_directory", "form_questions")
-
-
-def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con
-
-
 def _norm(v):
     if v is None:
         return None
@@ -47,13 +36,3 @@ def rows(pdf: pd.DataFrame, columns: list[str]) -> Counter:
 def spark_rows(df, columns=None) -> Counter:
     columns = columns or df.columns
     return rows(df.select(*columns).toPandas(), columns)
-
-
-def duck_rows(con, sql: str, columns: list[str]) -> Counter:
-    return rows(con.execute(sql).df(), columns)
-
-
-def diff(left: Counter, right: Counter, limit: int = 5) -> str:
-    only_l = list((left - right).elements())[:limit]
-    only_r = list((right - left).elements())[:limit]
-    return f"only in Spark ({sum((left - right).values())}): {only_l}\nonly in reference ({sum((right - left).values())}): {only_r}"

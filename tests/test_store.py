@@ -66,16 +66,16 @@ def test_preview_is_stored_apart_and_needs_arguments(spark, scratch_dir):
     subs, coaches = submissions_df(spark, rows), coaches_df(spark, ROBIN)
     prod, preview = scratch_dir + "/outbox", scratch_dir + "/preview"
     runs.weekly_report_run(spark, subs, coaches, prod, AS_OF, GEN, SENDER)
-    res = runs.preview_report_run(spark, subs, coaches, preview, AS_OF, "robin example", "me@example.com", GEN, SENDER, weeks_back=1)
+    res = runs.preview_report_run(spark, subs, coaches, preview, preview + "-production", AS_OF, "robin example", "me@example.com", GEN, SENDER, weeks_back=1)
     got = {r["coach_name"]: r for r in res.outbox.collect()}
     assert sorted(got) == ["ROBIN EXAMPLE", "Robin Example"]
     assert all(r["to_email"] == "me@example.com" and r["subject"].startswith("[TEST] Your Weekly") for r in got.values())
     assert got["Robin Example"]["to_header"] == "Robin Example <me@example.com>"
     assert read_outbox(spark, prod).where(F.col("to_email") == "me@example.com").count() == 0
     with pytest.raises(ValueError):
-        runs.preview_report_run(spark, subs, coaches, preview, AS_OF, None, "me@example.com", GEN, SENDER)
+        runs.preview_report_run(spark, subs, coaches, preview, preview + "-production", AS_OF, None, "me@example.com", GEN, SENDER)
     with pytest.raises(ValueError):
-        runs.preview_report_run(spark, subs, coaches, preview, AS_OF, "robin", "", GEN, SENDER)
+        runs.preview_report_run(spark, subs, coaches, preview, preview + "-production", AS_OF, "robin", "", GEN, SENDER)
 
 
 def test_backfill_replaces_range_only(spark, scratch_dir):
