@@ -37,6 +37,7 @@ BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
 SIMILAR = 0.8
 FEW = 12
+BROADCAST_PAIRS = 20_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,7 +128,14 @@ def _texts(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets have a Jaccard similarity of at least ``SIMILAR``."""
+    """The pairs whose shingle sets have a Jaccard similarity of at least ``SIMILAR``.
+
+    Only the sets of texts in the pairs are shuffled. Their ids are broadcast
+    when they are few, as they are in all but the first rounds.
+    """
+    pairs = pairs.distinct().checkpoint()
+    used = pairs.select(F.explode(F.array("node", "root")).alias("node")).distinct()
+    sets = sets.join(F.broadcast(used) if pairs.count() <= BROADCAST_PAIRS else used, "node", "left_semi")
     a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in ("node", "root"))
     shared = F.size(F.array_intersect("of_node", "of_root"))
     alike = shared * (1 + SIMILAR) >= SIMILAR * (F.size("of_node") + F.size("of_root"))
@@ -147,7 +155,7 @@ def similar_pairs(bands: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = few.join(other, "band").where("node > root").select("node", "root")
         many = dealt.where((F.col("members") > FEW) & (F.col("node") != F.col("root"))).select("band", "node", "root").checkpoint()
         pairs = pairs.unionByName(many.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")))
-        links = _compare(pairs.distinct(), sets).checkpoint()
+        links = _compare(pairs, sets).checkpoint()
         found = links if found is None else found.unionByName(links)
         low, high = F.least(many["node"], many["root"]), F.greatest(many["node"], many["root"])
         ends = links.select(F.col("node").alias("high"), F.col("root").alias("low"))
