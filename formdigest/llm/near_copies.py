@@ -10,7 +10,7 @@ draw per shingle.
 
 Registers are cut into bands. In every band value that several texts share, the
 others are compared with one centre; those that are not similar to it are dealt
-again among themselves. Comparison is exact, on the sets of shingles. Classes
+again by that band and one more, so ever closer texts meet. Comparison is exact, on the sets of shingles. Classes
 are the connected components of the similar pairs.
 
 Defined results: equal word sequences share a class. Texts of one to four words
@@ -142,10 +142,13 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "node").join(b, "root").where(alike).select("node", "root")
 
 
-def similar_pairs(bands: DataFrame, sets: DataFrame) -> DataFrame:
-    """Similar pairs that connect the members of every band value; ``bands`` has (band, node)."""
+def similar_pairs(bands: DataFrame, sets: DataFrame, signed: DataFrame) -> DataFrame:
+    """Similar pairs that connect the members of every band value.
+
+    ``bands`` has (place, band, node), and ``signed`` all band values of each node.
+    """
     found = None
-    while True:
+    for depth in range(1, BANDS):
         # Band values draw one of two centres, so a text meets few in all its bands.
         centre = F.min(F.struct(F.xxhash64(F.pmod("band", F.lit(2)), "node").alias("draw"), "node"))["node"]
         shared = bands.groupBy("band").agg(centre.alias("root"), F.count("*").alias("members")).where("members > 1")
@@ -153,15 +156,18 @@ def similar_pairs(bands: DataFrame, sets: DataFrame) -> DataFrame:
         few = dealt.where(F.col("members") <= FEW).select("band", "node")
         other = few.select("band", F.col("node").alias("root"))
         pairs = few.join(other, "band").where("node > root").select("node", "root")
-        many = dealt.where((F.col("members") > FEW) & (F.col("node") != F.col("root"))).select("band", "node", "root").checkpoint()
+        many = dealt.where((F.col("members") > FEW) & (F.col("node") != F.col("root"))).select("place", "band", "node", "root").checkpoint()
         pairs = pairs.unionByName(many.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")))
         links = _compare(pairs, sets).checkpoint()
         found = links if found is None else found.unionByName(links)
         low, high = F.least(many["node"], many["root"]), F.greatest(many["node"], many["root"])
         ends = links.select(F.col("node").alias("high"), F.col("root").alias("low"))
-        bands = many.join(ends, (high == ends["high"]) & (low == ends["low"]), "left_anti").select("band", "node").checkpoint()
+        bands = many.join(ends, (high == ends["high"]) & (low == ends["low"]), "left_anti")
+        next_band = F.get("bands", (F.col("place") + depth) % BANDS)
+        bands = bands.join(signed, "node").select("place", F.xxhash64("band", next_band).alias("band"), "node").checkpoint()
         if bands.isEmpty():
-            return found
+            break
+    return found
 
 
 def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,7 +177,7 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     signed = _texts(documents, doc_id, text).mapInArrow(_band_values, f"id {kinds}, digest binary, bands array<bigint>")
     signed = signed.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     same = signed.groupBy("digest").agg(F.min("row").alias("node"), F.min("id").alias("least_id")).checkpoint()
-    bands = signed.join(same, signed["row"] == same["node"]).select(F.explode("bands").alias("band"), "node")
+    bands = signed.join(same, signed["row"] == same["node"]).select(F.posexplode("bands").alias("place", "band"), "node")
     shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     bands = bands.join(shared, "band").checkpoint()
     wanted = same.join(bands.select("node").distinct(), "node").join(signed.select(F.col("row").alias("node"), "id"), "node")
@@ -179,7 +185,7 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     chosen = texts.join(wanted.select("digest", "id", "node"), (texts["digest"] == wanted["digest"]) & texts["id"].eqNullSafe(wanted["id"]))
     sets = chosen.select("node", "words").mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>")
     sets = sets.groupBy("node").agg(F.first("shingles").alias("shingles")).checkpoint()
-    stars = components(similar_pairs(bands, sets))
+    stars = components(similar_pairs(bands, sets, signed.select(F.col("row").alias("node"), "bands")))
     rooted = same.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.groupBy("root").agg(F.min("least_id").alias("class_id"))
     named = rooted.join(named, "root").select("digest", "class_id")
