@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+TASK_ROWS = 20_000
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks should read so many narrow rows, however many wrote them."""
+    return rows // TASK_ROWS + 1
+
+
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())
 
@@ -22,6 +30,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.distinct().checkpoint()
     before, after = None, _state(edges)
     while before != after:
+        edges = edges.coalesce(tasks_for(after[0]))
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
         large = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formdigest.llm.components import components
+from formdigest.llm.components import components, tasks_for
 from formdigest.llm.words import packed, words_of
 from formdigest.session import work_dir
 
@@ -37,7 +37,7 @@ BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
 SIMILAR = 0.8
 FEW = 12
-BROADCAST_PAIRS = 20_000
+BROADCAST_ROWS = 20_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,15 +127,15 @@ def _texts(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     )
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
     """The pairs whose shingle sets have a Jaccard similarity of at least ``SIMILAR``.
 
     Only the sets of texts in the pairs are shuffled. Their ids are broadcast
     when they are few, as they are in all but the first rounds.
     """
-    pairs = pairs.distinct().checkpoint()
+    pairs = pairs.distinct().checkpoint().coalesce(tasks)
     used = pairs.select(F.explode(F.array("node", "root")).alias("node")).distinct()
-    sets = sets.join(F.broadcast(used) if pairs.count() <= BROADCAST_PAIRS else used, "node", "left_semi")
+    sets = sets.join(F.broadcast(used) if pairs.count() <= BROADCAST_ROWS else used, "node", "left_semi")
     a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in ("node", "root"))
     shared = F.size(F.array_intersect("of_node", "of_root"))
     alike = shared * (1 + SIMILAR) >= SIMILAR * (F.size("of_node") + F.size("of_root"))
@@ -146,26 +146,34 @@ def similar_pairs(bands: DataFrame, sets: DataFrame, signed: DataFrame) -> DataF
     """Similar pairs that connect the members of every band value.
 
     ``bands`` has (place, band, node), and ``signed`` all band values of each node.
+    Dissimilar texts agree in a further band at most one time in three, so what
+    is left shrinks quickly. Later rounds can therefore compare all members of
+    larger groups, which ends them sooner, and need fewer tasks.
     """
-    found = None
+    found, rows = None, bands.count()
     for depth in range(1, BANDS):
+        few_members, tasks = FEW << max(0, depth - 2), tasks_for(rows)
+        bands = bands.coalesce(tasks)
         # Band values draw one of two centres, so a text meets few in all its bands.
         centre = F.min(F.struct(F.xxhash64(F.pmod("band", F.lit(2)), "node").alias("draw"), "node"))["node"]
         shared = bands.groupBy("band").agg(centre.alias("root"), F.count("*").alias("members")).where("members > 1")
         dealt = bands.join(shared, "band")
-        few = dealt.where(F.col("members") <= FEW).select("band", "node")
+        few = dealt.where(F.col("members") <= few_members).select("band", "node")
         other = few.select("band", F.col("node").alias("root"))
         pairs = few.join(other, "band").where("node > root").select("node", "root")
-        many = dealt.where((F.col("members") > FEW) & (F.col("node") != F.col("root"))).select("place", "band", "node", "root").checkpoint()
+        many = dealt.where((F.col("members") > few_members) & (F.col("node") != F.col("root")))
+        many = many.select("place", "band", "node", "root").checkpoint().coalesce(tasks)
         pairs = pairs.unionByName(many.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")))
-        links = _compare(pairs, sets).checkpoint()
+        links = _compare(pairs, sets, tasks).checkpoint().coalesce(tasks)
         found = links if found is None else found.unionByName(links)
         low, high = F.least(many["node"], many["root"]), F.greatest(many["node"], many["root"])
         ends = links.select(F.col("node").alias("high"), F.col("root").alias("low"))
-        bands = many.join(ends, (high == ends["high"]) & (low == ends["low"]), "left_anti")
+        left = many.join(ends, (high == ends["high"]) & (low == ends["low"]), "left_anti")
+        left = F.broadcast(left) if rows <= BROADCAST_ROWS else left
         next_band = F.get("bands", (F.col("place") + depth) % BANDS)
-        bands = bands.join(signed, "node").select("place", F.xxhash64("band", next_band).alias("band"), "node").checkpoint()
-        if bands.isEmpty():
+        bands = signed.join(left, "node").select("place", F.xxhash64("band", next_band).alias("band"), "node").checkpoint()
+        rows = bands.count()
+        if not rows:
             break
     return found
 
