@@ -29,6 +29,8 @@ CLEAN_SCHEMA = T.StructType(
         T.StructField("answers", T.StringType()),
     ]
 )
+# What tells stored rows apart: the document stands there as its SHA-256.
+STORED_KEYS_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields[:-1], T.StructField("answers_digest", T.BinaryType())])
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -104,16 +106,17 @@ def load_increment(
     key = _mark_key(h1)
 
     others = [m for m in _committed_marks(spark, table_path) if m != key]
-    fresh = clean_submissions(batch)
+    fresh = clean_submissions(batch).withColumn("answers_digest", F.unhex(F.sha2("answers", 256)))
     if others:
         # A reload repeats created_at, so only stored rows from the batch's
         # earliest creation time onward can match; Parquet statistics skip
-        # the older row groups.
+        # the older row groups. Documents are compared by digest, so no stored
+        # answer text is read.
         oldest = batch.agg(F.min("created_at")).first()[0]
-        stored = store.read_committed(spark, table_path, "mark", CLEAN_SCHEMA, keys=set(others))
+        stored = store.read_committed(spark, table_path, "mark", STORED_KEYS_SCHEMA, keys=set(others))
         if oldest is not None:
             stored = stored.where(F.col("created_at") >= ntz_literal(oldest))
-        fresh = fresh.join(stored, on=[fresh[c].eqNullSafe(stored[c]) for c in CLEAN_COLUMNS], how="left_anti")
+        fresh = fresh.join(stored, on=[fresh[c].eqNullSafe(stored[c]) for c in stored.columns], how="left_anti")
     run_id = store.write_run(_time_ordered(fresh, key), table_path, "mark")
     q_run = store.write_run(unreadable_answer_documents(batch).withColumn("mark", F.lit(key)), quarantine_path, "mark")
     store.commit(spark, quarantine_path, key, q_run)

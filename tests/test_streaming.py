@@ -1,6 +1,10 @@
 """The streamed feedback relation equals the batch one, whatever the arrival order."""
 
+import shutil
+from pathlib import Path
+
 from formdigest.operators.feedback import weekly_feedback
+from formdigest.operators.pivot import pivot_answers
 from formdigest.sources.tables import read_coaches, read_submissions
 from formdigest.streaming import feedback_stream
 
@@ -19,3 +23,21 @@ def test_stream_matches_batch(spark, odd, scratch_dir):
     assert spark_rows(streamed) == spark_rows(batch)
     sums = feedback_stream.stream_coach_week_summaries(spark, src, coaches, scratch_dir + "/state2", files_per_trigger=3)
     assert sums.count() == batch.select("coach_name", "week_start").distinct().count()
+
+
+def test_restarted_stream_matches_batch_across_snapshots(spark, odd, scratch_dir):
+    subs = read_submissions(spark, odd)
+    subs.repartition(5, "loaded_at").write.parquet(scratch_dir + "/all")
+    files = sorted(Path(scratch_dir, "all").glob("part-*.parquet"))
+    incoming, state = Path(scratch_dir, "incoming"), scratch_dir + "/state"
+    incoming.mkdir()
+    for arrived in (files[:3], files[3:]):
+        for file in arrived:
+            shutil.copy(file, incoming)
+        stream = feedback_stream.read_submission_stream(spark, str(incoming), files_per_trigger=1)
+        feedback_stream.start_response_stream(spark, stream, state, snapshot_every=2).awaitTermination()
+    got = feedback_stream.current_responses(spark, state)
+    assert spark_rows(got) == spark_rows(pivot_answers(subs).select(got.columns))
+    # Five batches with a snapshot after the fourth: the snapshot and one batch are read.
+    read = {Path(f).parent.name for f in got.inputFiles()}
+    assert read == {"b=000000000003", "b=000000000004"}
