@@ -8,9 +8,10 @@ shingles (Ertl's ProbMinHash). A shingle stops as soon as its next arrival is
 later than every register's first, so a signature costs little more than one
 draw per shingle.
 
-Registers are cut into bands. In every band value that several texts share, the
-others are compared with one centre; those that are not similar to it are dealt
-again by that band and one more, so ever closer texts meet. Comparison is exact, on the sets of shingles. Classes
+Registers are cut into bands, and texts that share a band value are compared.
+Where many share one, they are compared with one of them first; those that this
+does not connect meet again through their rarest shingles, which finds every
+similar pair among them. Comparison is exact, on the sets of shingles. Classes
 are the connected components of the similar pairs.
 
 Defined results: equal word sequences share a class. Texts of one to four words
@@ -38,6 +39,8 @@ REGISTERS = BANDS * BAND_ROWS
 SIMILAR = 0.8
 FEW = 12
 BROADCAST_ROWS = 20_000
+# Keeps rounding from dropping a pair that is exactly similar enough.
+SLACK = 1e-6
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -142,40 +145,80 @@ def _compare(pairs: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
     return pairs.join(a, "node").join(b, "root").where(alike).select("node", "root")
 
 
-def similar_pairs(bands: DataFrame, sets: DataFrame, signed: DataFrame) -> DataFrame:
-    """Similar pairs that connect the members of every band value.
+def _rarest(sets: DataFrame, crowded: DataFrame) -> DataFrame:
+    """(shingle, node, rest, size, shared): the rarest shingles of the crowded texts.
 
-    ``bands`` has (place, band, node), and ``signed`` all band values of each node.
-    Dissimilar texts agree in a further band at most one time in three, so what
-    is left shrinks quickly. Later rounds can therefore compare all members of
-    larger groups, which ends them sooner, and need fewer tasks.
+    ``rest`` counts a text's shingles from this one on, from rare to common.
+    Similar texts have at least ``SIMILAR`` of either text in common, so the
+    rarest shingle that they share has at least that many from it on. Shingles
+    of one text only lead to no other text and are left out. ``shared`` is how
+    many texts have a shingle of this text, on average.
     """
-    found, rows = None, bands.count()
-    for depth in range(1, BANDS):
-        few_members, tasks = FEW << max(0, depth - 2), tasks_for(rows)
-        bands = bands.coalesce(tasks)
-        # Band values draw one of two centres, so a text meets few in all its bands.
-        centre = F.min(F.struct(F.xxhash64(F.pmod("band", F.lit(2)), "node").alias("draw"), "node"))["node"]
-        shared = bands.groupBy("band").agg(centre.alias("root"), F.count("*").alias("members")).where("members > 1")
-        dealt = bands.join(shared, "band")
-        few = dealt.where(F.col("members") <= few_members).select("band", "node")
-        other = few.select("band", F.col("node").alias("root"))
-        pairs = few.join(other, "band").where("node > root").select("node", "root")
-        many = dealt.where((F.col("members") > few_members) & (F.col("node") != F.col("root")))
-        many = many.select("place", "band", "node", "root").checkpoint().coalesce(tasks)
-        pairs = pairs.unionByName(many.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")))
-        links = _compare(pairs, sets, tasks).checkpoint().coalesce(tasks)
-        found = links if found is None else found.unionByName(links)
-        low, high = F.least(many["node"], many["root"]), F.greatest(many["node"], many["root"])
-        ends = links.select(F.col("node").alias("high"), F.col("root").alias("low"))
-        left = many.join(ends, (high == ends["high"]) & (low == ends["low"]), "left_anti")
-        left = F.broadcast(left) if rows <= BROADCAST_ROWS else left
-        next_band = F.get("bands", (F.col("place") + depth) % BANDS)
-        bands = signed.join(left, "node").select("place", F.xxhash64("band", next_band).alias("band"), "node").checkpoint()
-        rows = bands.count()
+    texts = sets.join(crowded, "node", "left_semi").select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    often = texts.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    of_text = Window.partitionBy("node")
+    ranked = texts.join(often, "shingle").select(
+        "shingle", "node", "size", F.row_number().over(of_text.orderBy(F.desc("often"), "shingle")).alias("rest"),
+        (F.sum("often").over(of_text) / F.col("size")).alias("shared"),
+    )
+    return ranked.where(F.col("rest") >= SIMILAR * F.col("size") - SLACK)
+
+
+def _join_crowded(lists: DataFrame, sets: DataFrame, stars: DataFrame) -> DataFrame:
+    """``stars`` with the links between all similar texts that share one of their rarest shingles.
+
+    Texts that are connected already are not compared. Where few texts of a
+    shingle are outside its largest component, they are compared with all its
+    texts. Elsewhere the text with the most widely shared wording is compared
+    with all others first, because edited copies resemble their original more
+    than each other. It then has no comparison left and leaves; all others stay.
+    """
+    few = FEW
+    while True:
+        parts = lists.join(stars.withColumnRenamed("root", "part"), "node", "left").withColumn("part", F.coalesce("part", "node"))
+        sizes = parts.groupBy("shingle", "part").agg(F.count("*").alias("texts"), F.max(F.struct("shared", "node")).alias("best"))
+        sizes = sizes.groupBy("shingle").agg(
+            F.max(F.struct("texts", "part")).alias("largest"), F.sum("texts").alias("texts"), F.max("best")["node"].alias("centre")
+        )
+        sizes = sizes.select("shingle", "centre", F.col("largest.part").alias("main"), (F.col("texts") - F.col("largest.texts")).alias("outside"))
+        parts = parts.join(sizes.where("outside > 0"), "shingle").checkpoint()
+        rows = parts.count()
         if not rows:
-            break
-    return found
+            return stars
+        tasks = tasks_for(rows)
+        parts = parts.coalesce(tasks)
+        asking = F.when(F.col("outside") <= few, F.col("part") != F.col("main")).otherwise(F.col("node") == F.col("centre"))
+        asking = parts.where(asking).select("shingle", *[F.col(c).alias(f"a_{c}") for c in ("node", "part", "rest", "size")])
+        needed = SIMILAR / (1 + SIMILAR) * (F.col("size") + F.col("a_size")) - SLACK
+        pairs = parts.join(asking, "shingle").where((F.col("part") != F.col("a_part")) & (F.least("rest", "a_rest") >= needed))
+        pairs = pairs.select(F.greatest("node", "a_node").alias("node"), F.least("node", "a_node").alias("root"))
+        stars = components(stars.unionByName(_compare(pairs, sets, tasks)))
+        lists = parts.where((F.col("outside") > few) & (F.col("node") != F.col("centre"))).select(*lists.columns)
+        few *= 4
+
+
+def connected(bands: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, root) for every text that is connected to a smaller one by similar texts.
+
+    ``bands`` has (band, node). All members of a small band value are compared,
+    and those of a large one with one centre. Texts of large band values that
+    are not all connected by then meet again through their rarest shingles.
+    """
+    tasks = tasks_for(bands.count())
+    # Band values draw one of two centres, so a text meets few in all its bands.
+    centre = F.min(F.struct(F.xxhash64(F.pmod("band", F.lit(2)), "node").alias("draw"), "node"))["node"]
+    shared = bands.groupBy("band").agg(centre.alias("root"), F.count("*").alias("members")).where("members > 1")
+    dealt = bands.join(shared, "band")
+    few = dealt.where(F.col("members") <= FEW).select("band", "node")
+    other = few.select("band", F.col("node").alias("root"))
+    pairs = few.join(other, "band").where("node > root").select("node", "root")
+    many = dealt.where(F.col("members") > FEW).select("band", "node", "root").checkpoint().coalesce(tasks)
+    to_centre = many.where("node <> root").select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
+    stars = components(_compare(pairs.unionByName(to_centre), sets, tasks))
+    parts = many.select("band", "node").join(stars, "node", "left").withColumn("part", F.coalesce("root", "node"))
+    mixed = parts.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    crowded = parts.join(mixed, "band", "left_semi").select("node").distinct().checkpoint()
+    return stars if crowded.isEmpty() else _join_crowded(_rarest(sets, crowded).checkpoint(), sets, stars)
 
 
 def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,7 +228,7 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     signed = _texts(documents, doc_id, text).mapInArrow(_band_values, f"id {kinds}, digest binary, bands array<bigint>")
     signed = signed.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     same = signed.groupBy("digest").agg(F.min("row").alias("node"), F.min("id").alias("least_id")).checkpoint()
-    bands = signed.join(same, signed["row"] == same["node"]).select(F.posexplode("bands").alias("place", "band"), "node")
+    bands = signed.join(same, signed["row"] == same["node"]).select(F.explode("bands").alias("band"), "node")
     shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     bands = bands.join(shared, "band").checkpoint()
     wanted = same.join(bands.select("node").distinct(), "node").join(signed.select(F.col("row").alias("node"), "id"), "node")
@@ -193,7 +236,7 @@ def classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     chosen = texts.join(wanted.select("digest", "id", "node"), (texts["digest"] == wanted["digest"]) & texts["id"].eqNullSafe(wanted["id"]))
     sets = chosen.select("node", "words").mapInArrow(_shingle_sets, "node bigint, shingles array<bigint>")
     sets = sets.groupBy("node").agg(F.first("shingles").alias("shingles")).checkpoint()
-    stars = components(similar_pairs(bands, sets, signed.select(F.col("row").alias("node"), "bands")))
+    stars = connected(bands, sets)
     rooted = same.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.groupBy("root").agg(F.min("least_id").alias("class_id"))
     named = rooted.join(named, "root").select("digest", "class_id")

@@ -66,6 +66,19 @@ def test_near_copies_match_brute_force(spark):
     assert near_copies.classes(docs.limit(0)).count() == 0
 
 
+def test_separately_edited_copies_join_their_original(spark):
+    pick = random.Random(9)
+    original = [f"w{i}" for i in range(200)]
+    texts = []
+    for copy in range(1000):
+        edited = list(original)
+        for place in pick.sample(range(5, 195), 3):
+            edited[place] = f"edit{copy}"
+        texts.append(" ".join(edited))
+    texts.insert(500, " ".join(original))
+    assert {r.class_id for r in near_copies.classes(documents(spark, texts)).collect()} == {0}
+
+
 def test_signature_agreement_estimates_similarity():
     pick = np.random.default_rng(1)
     shared, own = (pick.integers(0, 2**63, n).astype(np.uint64) for n in (600, 200))
