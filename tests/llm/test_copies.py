@@ -79,6 +79,22 @@ def test_separately_edited_copies_join_their_original(spark):
     assert {r.class_id for r in near_copies.classes(documents(spark, texts)).collect()} == {0}
 
 
+def test_similar_texts_meet_in_a_crowd_that_shares_a_passage(spark):
+    pick = random.Random(10)
+    passage = [f"w{i}" for i in range(170)]
+    texts = []
+    for pair in range(300):
+        own = [f"own{pair}_{i}" for i in range(50)]
+        texts.append(" ".join(passage + own))
+        edited = passage + own
+        for place in pick.sample(range(10, 210, 10), 4):
+            edited[place] = f"edit{pair}"
+        texts.append(" ".join(edited))
+    got = {r.doc_id: r.class_id for r in near_copies.classes(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == _classes(texts)
+    assert len(set(got.values())) == 300
+
+
 def test_signature_agreement_estimates_similarity():
     pick = np.random.default_rng(1)
     shared, own = (pick.integers(0, 2**63, n).astype(np.uint64) for n in (600, 200))
