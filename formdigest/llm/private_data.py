@@ -2,9 +2,10 @@
 
 Per kind, a regular expression proposes spans, leftmost first and without
 overlap. A validator (part range, digit count, Luhn, mod-97) drops proposals
-that cannot be real, and words just before a span raise its score. Kinds whose
+that cannot be real, and words close to a span raise its score. Kinds whose
 shape is proof enough need no context; the others are reported only when their
-words say so. Everything is a built-in Spark expression.
+words say so, before or after the span or the list that it stands in. Everything
+is a built-in Spark expression.
 
 Defined results: NULL and empty texts have no spans; repeated rows are scanned
 alike; caller columns come back unchanged in the struct ``doc``. Spans are
@@ -24,6 +25,8 @@ from formdigest.llm.words import packed
 
 CONTEXT_CHARS = 40
 REPORT_FROM = 0.5
+# What stands between the items of a list: no words but "and" and "or".
+LISTED = rf"(?i)^(?=.{{0,{CONTEXT_CHARS}}}$)(?:[^\p{{L}}\p{{N}}]|\b(?:and|or|und|oder|et|ou|y|o)\b)*+$"
 
 
 def _digits(hit: Column) -> Column:
@@ -107,21 +110,28 @@ def find(text: Column, kind: Kind, order: int) -> Column:
     """Confirmed spans of one kind as (start, order, end, kind, score).
 
     The text between matches gives both the positions, as running lengths,
-    and the context of each match. The walk collects its finds in one string,
+    and the words before each match. In a list, the words that confirm one
+    match hold for the next one too. The walk collects its finds in one string,
     because appending to an array would copy it element by element each time.
     """
     hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), hits.alias("hit"))
+    columns = [F.split(text, kind.pattern, -1).alias("gap"), hits.alias("hit")]
+    if kind.context:
+        after = F.regexp_extract_all(text, F.lit(rf"(?:{kind.pattern})(?=((?s:.{{0,{CONTEXT_CHARS}}})))"), F.lit(1))
+        columns.append(after.alias("after"))
+    parts = F.arrays_zip(*columns)
 
     def add(state: Column, part: Column) -> Column:
         start = state["end"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
-        score = F.lit(kind.score)
+        score, told = F.lit(kind.score), F.lit(False)
         if kind.context:
-            score = score + F.when(F.right(part["gap"], F.lit(CONTEXT_CHARS)).rlike(kind.context), 0.5).otherwise(0.0)
+            told = F.right(part["gap"], F.lit(CONTEXT_CHARS)).rlike(kind.context) | (state["told"] & part["gap"].rlike(LISTED))
+            told = F.coalesce(told | part["after"].rlike(kind.context), F.lit(False))
+            score = score + F.when(told, 0.5).otherwise(0.0)
         sure = part["hit"].isNotNull() & kind.valid(part["hit"]) & (score >= REPORT_FROM)
         found = F.when(sure, F.concat(F.concat_ws(" ", start, end, score), F.lit(","))).otherwise("")
-        return F.struct(end.alias("end"), F.concat(state["found"], found).alias("found"))
+        return F.struct(end.alias("end"), F.concat(state["found"], found).alias("found"), told.alias("told"))
 
     def span(found: Column) -> Column:
         part = F.split(found, " ")
@@ -130,7 +140,7 @@ def find(text: Column, kind: Kind, order: int) -> Column:
             F.lit(kind.name).alias("kind"), part[2].cast("double").alias("score"),
         )
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("end"), F.lit("").alias("found")), add, lambda s: s["found"])
+    found = F.aggregate(parts, F.struct(F.lit(0).alias("end"), F.lit("").alias("found"), F.lit(False).alias("told")), add, lambda s: s["found"])
     found = F.when(text.rlike(kind.pattern), found).otherwise("")
     return F.transform(F.array_remove(F.split(found, ","), ""), span)
 
