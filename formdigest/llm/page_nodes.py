@@ -19,7 +19,10 @@ BLOCKS = set(
     "html body div section article main aside nav header footer form p ul ol li dl dt dd table thead tbody tfoot tr td th "
     "h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption address fieldset details summary hr".split()
 )
-UNSEEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "select", "button", "textarea", "title"}
+# The elements that belong in a head are unseen or empty, so a head needs no end tag.
+UNSEEN = {"script", "style", "noscript", "template", "svg", "iframe", "select", "button", "textarea", "title"}
+# Up to their own end tag, these hold characters and no tags.
+RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.I) for name in ("script", "style", "iframe", "textarea", "title")}
 ALONE = {"br", "hr", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track"}
 CLOSED_BY_ITSELF = {"li": {"li"}, "p": BLOCKS - {"html", "body"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 # Words in class, id and role attributes, by the part of a page they suggest.
@@ -71,8 +74,13 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if joined:
             blocks.append((at, joined))
 
-    for tag in TAG.finditer(page):
+    after = 0
+    while tag := TAG.search(page, after):
+        after = tag.end()
         closing, name = tag[1], (tag[2] or "").lower()
+        if name in RAW_END and not closing and not tag[0].endswith("/>"):
+            end = RAW_END[name].search(page, after)
+            after = end.start() if end else len(page)
         if unseen:
             if closing and name == unseen:
                 unseen, place = None, tag.end()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tiktoken.load import load_tiktoken_bpe
 
 import corpus_pipeline
-from formdigest.llm import lm_scoring, mixing, page_extraction, sharding
+from formdigest.llm import lm_scoring, mixing, page_extraction, page_nodes, sharding
 from formdigest.llm.byte_pairs import BytePairs
 
 from .helpers import TEXTS, documents, words
@@ -90,6 +90,17 @@ def test_page_text(spark):
     assert [r[0] for r in pages.select(text(F.col("html"))).collect()][:3] == ["A&B\nSome long text here, with words.\nNo.", "", ""]
 
 
+def test_text_after_an_open_head_and_after_scripts_is_seen():
+    pages = {
+        "<head><title>T</title><meta charset=utf-8><body><p>One.": ["One."],
+        "<head><style>p > a {}</style><p>One.<p>Two.": ["One.", "Two."],
+        "<p>One.</p><script>for(i=0;i<n;i++)s+=i;</script><p>Two.</p>": ["One.", "Two."],
+        "<head><script>if(a<b)c='</p>';</SCRIPT ></head><p>One.<script>'<p>x'": ["One."],
+    }
+    for page, blocks in pages.items():
+        assert [text for _, text in page_nodes.parse(page)[1]] == blocks, page
+
+
 def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     pick = random.Random(8)
     texts = ["The " + " ".join(pick.choices(["of", "and", "tree", "river", "stone", "is", "old"], k=60)) + "." for _ in range(30)]
