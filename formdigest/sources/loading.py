@@ -93,6 +93,7 @@ def load_increment(
 ) -> None:
     """Merge the raw rows with ``h0 < loaded_at <= h1`` into the clean table.
 
+    Without ``h0``, rows that have no ``loaded_at`` are merged too.
     Rows already stored under any other mark are not added again; the load is committed under ``h1`` in both the table and the
     quarantine, and committing records the new high-water mark. Rerunning the
     same marks replaces that load with identical rows.
@@ -100,7 +101,9 @@ def load_increment(
     if h0 is not None and h1 <= h0:
         raise ValueError("the new mark must be after the previous one")
     window = F.col("loaded_at") <= ntz_literal(h1)
-    if h0 is not None:
+    if h0 is None:
+        window = window | F.col("loaded_at").isNull()
+    else:
         window = window & (F.col("loaded_at") > ntz_literal(h0))
     batch = raw.where(window)
     key = _mark_key(h1)

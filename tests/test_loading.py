@@ -26,6 +26,13 @@ def test_full_load_collapses_reloads_and_quarantines(spark, scratch_dir):
     assert [r["reason"] for r in loading.read_quarantine(spark, scratch_dir + "/q").collect()] == ["empty"]
 
 
+def test_full_load_takes_rows_without_a_load_time(spark, scratch_dir):
+    raw = submissions_df(spark, _rows()).selectExpr("* EXCEPT (loaded_at)", "IF(id = '1', loaded_at, NULL) AS loaded_at")
+    loading.load_submissions(spark, raw, scratch_dir + "/t", scratch_dir + "/q")
+    assert sorted(r["id"] for r in loading.read_clean(spark, scratch_dir + "/t").collect()) == ["1", "1", "3"]
+    assert loading.read_quarantine(spark, scratch_dir + "/q").count() == 1
+
+
 def test_incremental_load_is_idempotent(spark, scratch_dir):
     raw = submissions_df(spark, _rows())
     t, q = scratch_dir + "/t", scratch_dir + "/q"
