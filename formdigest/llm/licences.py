@@ -1,13 +1,13 @@
 """Licence statements in documents, found by trained classifiers.
 
-Each paragraph (line) becomes hashed word n-grams. A first logistic regression
+Each short line, and each sentence of a long one, becomes hashed word n-grams. A first logistic regression
 on single words tells licence language from everything else; a second one, on
 words and word pairs, names the licence family of what is left, with "unknown"
 as one of its classes. Both are sparse and trained on the published notices,
 parts of them, other prose and a bounded sample of the corpus. The least
 probability that counts as known is calibrated on sample paragraphs that were
-held out. A prediction is confirmed when enough of the paragraph's word pairs
-occur in its family's templates.
+held out. A prediction is confirmed when enough of the statement's word pairs
+occur in its family's templates, or enough of one template occurs in it.
 
 Scoring is made of built-in expressions on the scan's own stage, without a
 shuffle. Defined results: NULL, empty and blank texts state no licence; a
@@ -34,6 +34,9 @@ SAMPLE_DOCUMENTS = 200
 HELD_OUT = 5
 SCREEN_FROM = 0.1
 CONFIRMED_FROM = 0.5
+# Longer lines are paragraphs, in which a licence may take up one sentence.
+LINE_CHARS = 120
+SENTENCE_END = r"(?<=[.!?])\s+(?=[\p{Lu}\"'(])"
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *TEMPLATES]
 
@@ -140,7 +143,8 @@ def scan(documents: DataFrame, model: Model, doc_id: str = "doc_id", text: str =
     family is both probable enough and confirmed by its templates.
     """
     lines = documents.select(F.col(doc_id).alias("id"), F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("line", "statement"))
-    lines = lines.withColumn("terms", _terms(F.col("statement")))
+    sentences = F.when(F.length("statement") > LINE_CHARS, F.split("statement", SENTENCE_END)).otherwise(F.array("statement"))
+    lines = lines.select("id", "line", F.explode(sentences).alias("statement")).withColumn("terms", _terms(F.col("statement")))
     weights, bias = model.screen.coefficients.toArray(), model.screen.intercept
     margin = F.aggregate(
         F.array_distinct("terms"), F.lit(float(bias)), lambda total, t: total + F.get(_numbers(weights), F.pmod(F.xxhash64(t), F.lit(SLOTS)).cast("int"))
@@ -151,7 +155,9 @@ def scan(documents: DataFrame, model: Model, doc_id: str = "doc_id", text: str =
     alike = F.lit(0.0)
     for family, sentences in TEMPLATES.items():
         shared = F.size(F.array_intersect("pairs", _constant_pairs(list(sentences)))) / F.greatest(F.size(F.array_distinct("pairs")), F.lit(1))
-        alike = F.when(F.col("family") == family, shared).otherwise(alike)
+        wordings = [_constant_pairs([sentence]) for sentence in sentences]
+        covered = [F.size(F.array_intersect("pairs", wording)) / F.size(wording) for wording in wordings]
+        alike = F.when(F.col("family") == family, F.greatest(shared, *covered)).otherwise(alike)
     named = named.withColumn("similarity", alike)
     named = named.withColumn("stated", settled((F.col("family") != UNKNOWN) & (F.col("similarity") > 0))).where("stated")
     sure = (F.col("probability") >= model.known_from) & (F.col("similarity") >= CONFIRMED_FROM)
