@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 TAG = re.compile(
@@ -134,6 +135,7 @@ def features(nodes: list[Node]) -> list[list[float]]:
         for k in range(4):
             above[k] += total[i][k]
     whole = max(1, total[0][0])
+    alike = Counter((node.parent, node.tag) for node in nodes)
     rows = []
     for i, node in enumerate(nodes):
         chars, linked, marks, tags = total[i]
@@ -142,7 +144,7 @@ def features(nodes: list[Node]) -> list[list[float]]:
         row = [
             chars / tags, chars / whole, linked / max(1, chars), marks / max(1, chars), float(node.depth), float(len(node.children)), float(tags),
             chars / max(1, around), float(len(beside)), (i - beside[0]) / max(1, beside[-1] - beside[0]),
-            sum(nodes[b].tag == node.tag for b in beside[:50]) / min(50, len(beside)),
+            alike[node.parent, node.tag] / len(beside),
         ]
         row += [float(h in node.hints) for h in range(len(HINTS))]
         row += [float(GROUP_OF.get(node.tag) == g) for g in range(len(TAG_GROUPS))]

@@ -101,6 +101,12 @@ def test_text_after_an_open_head_and_after_scripts_is_seen():
         assert [text for _, text in page_nodes.parse(page)[1]] == blocks, page
 
 
+def test_share_of_like_siblings_counts_all_of_them():
+    nodes, _ = page_nodes.parse("<p>a" * 60 + "<div>b</div>" * 40)
+    column = 10
+    assert [page_nodes.features(nodes)[i][column] for i in (1, 100)] == [0.6, 0.4]
+
+
 def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     pick = random.Random(8)
     texts = ["The " + " ".join(pick.choices(["of", "and", "tree", "river", "stone", "is", "old"], k=60)) + "." for _ in range(30)]
