@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formdigest.llm import exact_copies, licences, lm_scoring, mixing, near_copies, page_extraction, private_data, quality, sharding
+from formdigest.llm import (
+    exact_copies, licences, lm_scoring, mixing, near_copies, page_extraction, private_data, quality, quality_scores, sharding, token_alignment,
+)
 from formdigest.llm.byte_pairs import BytePairs
 from formdigest.llm.words import count_words
 
@@ -100,3 +102,20 @@ def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence statement in the documents, with its licence family."""
     documents = _table(spark, tables_dir, "documents")
     return licences.scan(documents, licences.train(spark, documents))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token groups under two public vocabularies, and how well its linked tokens correspond."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align(_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
+    weighed = token_alignment.weigh(aligned.withColumn("groups_sha256", digest))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def quality_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's trained quality score; a third of the ids is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_scores.score(_table(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
