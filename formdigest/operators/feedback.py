@@ -28,8 +28,8 @@ FEEDBACK_COLUMNS = [
 ]
 
 
-def project_feedback(responses: DataFrame) -> DataFrame:
-    """Add week, consent flags and the masked member name; drop the form id."""
+def project_feedback(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add week, consent flags and the masked member name; drop the form id and all other columns but ``keep``."""
     consent = consent_flag(F.col("consent_raw"))
     anonymous = anonymity_flag(F.col("consent_raw"))
     return responses.select(
@@ -45,6 +45,7 @@ def project_feedback(responses: DataFrame) -> DataFrame:
         "comments",
         "consent_raw",
         "testimonial_consent_raw",
+        *keep,
     )
 
 

@@ -1,7 +1,7 @@
 """Named jobs over a folder of tables, each a function of (spark, tables_dir).
 
-The folder holds ``form_submissions``, ``coach_directory`` and
-``form_questions`` as Parquet. Jobs that report one week use
+The folder holds ``form_submissions``, ``coach_directory``,
+``form_questions`` and ``sessions`` as Parquet. Jobs that report one week use
 :data:`REPORT_AS_OF` (the Monday after the last full week of the sample
 history) and its defaults; every job reads the whole tables it names, and
 the weekly ones narrow to their week inside the plan. Jobs that store output
@@ -21,13 +21,17 @@ from formdigest.functions.consent import anonymity_flag, consent_flag, mask_memb
 from formdigest.functions.periods import long_date_label, monday_of, relative_week, short_date_label, week_start
 from formdigest.functions.text import abbreviate_name, escape_html, greeting_name, leading_integer, like_pattern, normalize_key
 from formdigest.operators import answers as A
+from formdigest.operators import corrections
 from formdigest.operators import diagnostics as DG
 from formdigest.operators import feedback as FB
+from formdigest.operators import links
 from formdigest.operators import outbox as OB
 from formdigest.operators import render as R
+from formdigest.operators import sessions as SE
+from formdigest.operators import suggestions
 from formdigest.operators import summaries as S
 from formdigest.operators.pivot import DEFAULT_RULES, pivot_answers, pivot_rating, rules_for
-from formdigest.plans import runs
+from formdigest.plans import members, runs
 from formdigest.session import fresh_location
 from formdigest.sources import loading
 from formdigest.sources import tables as T
@@ -49,6 +53,10 @@ def _coaches(spark, d):
     return T.read_coaches(spark, d)
 
 
+def _sessions(spark, d):
+    return T.read_sessions(spark, d)
+
+
 def _weekly(spark, d, week_offset=-1, coach_filter=None) -> DataFrame:
     return FB.weekly_feedback(_subs(spark, d), _coaches(spark, d), as_of=REPORT_AS_OF, week_offset=week_offset, coach_filter=coach_filter)
 
@@ -448,6 +456,51 @@ def backfill_report_weeks(spark: SparkSession, d: str) -> DataFrame:
     return runs.backfill_report_weeks(spark, _subs(spark, d), _coaches(spark, d), path, first, last, GENERATED_AT, SENDER).outbox
 
 
+def report_corrections(spark: SparkSession, d: str) -> DataFrame:
+    return corrections.report_corrections(_subs(spark, d), _coaches(spark, d))
+
+
+# Sessions -----------------------------------------------------------------
+
+
+def _consent_answers(spark, d) -> DataFrame:
+    return pivot_answers(_subs(spark, d), rules_for("coach_name", "consent_raw"))
+
+
+def anonymity_exposure(spark: SparkSession, d: str) -> DataFrame:
+    return SE.anonymity_exposure(_consent_answers(spark, d), _sessions(spark, d), _coaches(spark, d))
+
+
+def coach_response_rates(spark: SparkSession, d: str) -> DataFrame:
+    return SE.coach_response_rates(_consent_answers(spark, d), _sessions(spark, d), _coaches(spark, d))
+
+
+def link_feedback_to_sessions(spark: SparkSession, d: str) -> DataFrame:
+    return links.link_feedback_to_sessions(_subs(spark, d), _sessions(spark, d), _coaches(spark, d))
+
+
+def feedback_reminder_run(spark: SparkSession, d: str) -> DataFrame:
+    path = fresh_location(spark, "reminders")
+    return members.feedback_reminder_run(spark, _sessions(spark, d), _coaches(spark, d), path, REPORT_AS_OF)
+
+
+def feedback_delays(spark: SparkSession, d: str) -> DataFrame:
+    path = fresh_location(spark, "delays")
+    members.store_weekly_delays(spark, _subs(spark, d), _sessions(spark, d), _coaches(spark, d), path)
+    return members.feedback_delays(spark, path)
+
+
+def testimonial_library(spark: SparkSession, d: str) -> DataFrame:
+    return members.refresh_testimonials(spark, _subs(spark, d), fresh_location(spark, "testimonials"))
+
+
+def suggest_coach_names(spark: SparkSession, d: str) -> DataFrame:
+    """Suggestions for the spellings of :func:`unmatched_coach_names`, which are stored first as they are read twice."""
+    coaches = _coaches(spark, d)
+    unmatched = runs.stable(spark, DG.unmatched_coach_names(_subs(spark, d), coaches))
+    return suggestions.suggest_coach_names(unmatched, coaches)
+
+
 # Streams ------------------------------------------------------------------
 
 

@@ -31,6 +31,7 @@ CLEAN_SCHEMA = T.StructType(
 )
 # What tells stored rows apart: the document stands there as its SHA-256.
 STORED_KEYS_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields[:-1], T.StructField("answers_digest", T.BinaryType())])
+STORED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, STORED_KEYS_SCHEMA.fields[-1]])
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -132,12 +133,15 @@ def high_water_mark(spark: SparkSession, table_path: str) -> str | None:
     return marks[-1] if marks else None
 
 
-def read_clean(spark: SparkSession, table_path: str) -> DataFrame:
+def read_clean(spark: SparkSession, table_path: str, with_mark: bool = False) -> DataFrame:
+    """The clean rows; ``with_mark`` adds the load that brought each row and its stored digest, as a rewrite needs them."""
+    if with_mark:
+        return store.read_committed(spark, table_path, "mark", STORED_SCHEMA, with_key=True)
     return store.read_committed(spark, table_path, "mark", CLEAN_SCHEMA)
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return store.read_committed(spark, quarantine_path, "mark", QUARANTINE_SCHEMA)
+def read_quarantine(spark: SparkSession, quarantine_path: str, with_mark: bool = False) -> DataFrame:
+    return store.read_committed(spark, quarantine_path, "mark", QUARANTINE_SCHEMA, with_key=with_mark)
 
 
 def load_submissions(

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 SUBMISSIONS = "form_submissions"
 COACHES = "coach_directory"
 QUESTIONS = "form_questions"
+SESSIONS = "sessions"
 
 SUBMISSIONS_SCHEMA = T.StructType(
     [
@@ -51,7 +52,18 @@ QUESTIONS_SCHEMA = T.StructType(
     ]
 )
 
-_SCHEMAS = {SUBMISSIONS: SUBMISSIONS_SCHEMA, COACHES: COACHES_SCHEMA, QUESTIONS: QUESTIONS_SCHEMA}
+SESSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.LongType()),
+        T.StructField("coach_id", T.LongType()),
+        T.StructField("member_id", T.LongType()),
+        T.StructField("member_email", T.StringType()),
+        T.StructField("session_at", T.TimestampNTZType()),
+        T.StructField("feedback_id", T.StringType()),
+    ]
+)
+
+_SCHEMAS = {SUBMISSIONS: SUBMISSIONS_SCHEMA, COACHES: COACHES_SCHEMA, QUESTIONS: QUESTIONS_SCHEMA, SESSIONS: SESSIONS_SCHEMA}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -75,6 +87,10 @@ def read_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, QUESTIONS)
 
 
+def read_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, SESSIONS)
+
+
 def scan_submissions(submissions: DataFrame) -> DataFrame:
     """The four columns the reports use, every row kept (no status filter)."""
     return submissions.select("id", "form_id", "created_at", "answers")

@@ -57,10 +57,13 @@ def fed_fields(entry: dict) -> set[str]:
     return fields
 
 
-def responses(folder: str) -> dict[tuple, dict]:
-    """Each merged response by (id, created_at, form_id), with its greatest answer per field."""
+def responses(folder: str, rows: list[dict] | None = None) -> dict[tuple, dict]:
+    """Each merged response by (id, created_at, form_id), with its greatest answer per field.
+
+    ``rows`` can stand for the folder's submissions.
+    """
     merged: dict[tuple, dict] = {}
-    for row in table(folder, "form_submissions"):
+    for row in table(folder, "form_submissions") if rows is None else rows:
         found = entries(row["answers"])
         if not found:
             continue
