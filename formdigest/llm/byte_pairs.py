@@ -9,21 +9,27 @@ from state to state, and such functions compose in any grouping. The pieces
 are then merged pair by pair in rank order, through a cache that lives as long
 as the Python worker.
 
+Texts are encoded, and decoded again if asked, a few at a time, and their tokens
+leave the worker before the next ones are read. Its memory therefore depends on
+the longest text, not on how many there are.
+
 Defined results: NULL and empty texts have no tokens and decode to no bytes;
-repeated texts encode alike; texts of any length are encoded whole. Encoding
-adds a column, so a caller's other columns are never touched.
+repeated texts encode alike; texts of any length are encoded whole. An empty
+table gives no rows. A caller's other columns stay together in one column, so
+no name can clash.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Character classes. A blank that another character follows is the last of
@@ -37,9 +43,9 @@ WHITE_SPACE = (
 )
 TEXT_BREAK = "\ud800"  # cannot occur in a valid text
 BLOCK = 64
-CHUNK_CHARS = 1_000_000
-CACHE_PIECES = 500_000
-SHORT_PIECE = 32
+CHUNK_CHARS = 250_000
+CACHE_PIECES = 100_000
+SHORT_PIECE = 32  # longer pieces are rare and not cached
 NO_RANK = 1 << 31
 
 
@@ -188,9 +194,9 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[i : end[i]]] for i in range(len(piece)) if alive[i]]
 
 
-def _learn(pieces: set[str], model: dict) -> None:
-    """Adds the token ids of new pieces to the cache; a piece that is a token needs no merging."""
-    cache, ranks, short = model["cache"], model["ranks"], {}
+def _learn(pieces: set[str], model: dict) -> dict[str, bytes]:
+    """Token ids of new pieces; a piece that is a token needs no merging. Short ones join the cache."""
+    cache, ranks, short, long = model["cache"], model["ranks"], {}, {}
     for piece in pieces:
         data = piece.encode()
         if data in ranks:
@@ -198,9 +204,10 @@ def _learn(pieces: set[str], model: dict) -> None:
         elif len(data) <= SHORT_PIECE:
             short[piece] = data
         else:
-            cache[piece] = np.array(merge_long(data, ranks), np.int32).tobytes()
+            long[piece] = np.array(merge_long(data, ranks), np.int32).tobytes()
     if short:
         cache.update(zip(short, merge_short(list(short.values()), *model["merges"]), strict=True))
+    return long
 
 
 def _encode(texts: list[str], model: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -214,30 +221,39 @@ def _encode(texts: list[str], model: dict) -> tuple[np.ndarray, np.ndarray]:
     if len(cache) > CACHE_PIECES:
         cache.clear()
     cache[TEXT_BREAK] = b""
-    _learn(set(pieces).difference(cache), model)
-    ids = list(map(cache.__getitem__, pieces))
+    long = _learn(set(pieces).difference(cache), model)
+    ids = [cache.get(piece) or long.get(piece, b"") for piece in pieces] if long else list(map(cache.__getitem__, pieces))
     counts = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
     ends = counts[codes[starts] == ord(TEXT_BREAK)]
     return np.frombuffer(b"".join(ids), np.int32), np.diff(ends, prepend=0)
 
 
-def _chunks(texts: list[str]):
-    """Groups of whole texts of about ``CHUNK_CHARS`` characters."""
-    chunk, size = [], 0
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Groups of whole texts of about ``CHUNK_CHARS`` characters, each with the place of its first text."""
+    chunk, size, first = [], 0, 0
     for text in texts:
-        chunk.append(text)
-        size += len(text)
+        chunk.append(text.as_py() or "")
+        size += len(chunk[-1])
         if size >= CHUNK_CHARS:
-            yield chunk
+            yield first, chunk
+            first += len(chunk)
             chunk, size = [], 0
     if chunk:
-        yield chunk
+        yield first, chunk
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values))
 
 
+def _decode(ids: np.ndarray, begins: np.ndarray, starts: np.ndarray, model: dict) -> pa.Array:
+    """The bytes of several texts, with each token's written where it begins; ``starts`` has every text's first byte and the end."""
+    lengths = model["lengths"][ids]
+    source = np.repeat(model["begins"][ids] - begins, lengths) + np.arange(starts[-1])
+    data = model["bytes"][source].tobytes()
+    return pa.array([data[i:j] for i, j in zip(starts.tolist(), starts[1:].tolist())], pa.binary())
+
+
 class BytePairs:
     """One vocabulary, read from a rank file and sent once to every executor.
 
@@ -261,42 +277,29 @@ class BytePairs:
             "begins": np.cumsum(lengths) - lengths,
         })
 
-    def encode(self, text: Column) -> Column:
-        """``ids`` and ``offsets``: each token's id and the UTF-8 byte at which it begins."""
-        model = self._model
+    def encode(self, documents: DataFrame, text: str = "text", decoded: bool = False) -> DataFrame:
+        """``doc`` with all columns but the text, each token's ``ids``, and the UTF-8 byte at which it begins in ``offsets``.
 
-        @F.arrow_udf("struct<ids:array<int>,offsets:array<int>>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            known = model.value
-            parts = [_encode(chunk, known) for chunk in _chunks(texts.to_pylist())]
-            ids = np.concatenate([np.empty(0, np.int32), *[p[0] for p in parts]])
-            counts = np.concatenate([np.empty(0, np.int64), *[p[1] for p in parts]])
-            lengths = known["lengths"][ids]
-            begins = np.cumsum(lengths) - lengths
-            firsts = np.append(begins, 0)[np.cumsum(counts) - counts]
-            offsets = (begins - np.repeat(firsts, counts)).astype(np.int32)
-            return pa.StructArray.from_arrays([_lists(ids, counts), _lists(offsets, counts)], ["ids", "offsets"])
-
-        # Spark repeats a deterministic function for each use of its result.
-        return encoded.asNondeterministic()(F.coalesce(text, F.lit("")))
-
-    def decode(self, tokens: Column) -> Column:
-        """The bytes of an encoded text, each token written at its retained offset."""
+        ``decoded`` adds the bytes that the ids stand for, each token's written
+        at its offset.
+        """
         model = self._model
+        others = [f"`{name}`" for name in documents.columns if name != text]
+        rows = documents.select(F.struct(*others).alias("doc"), F.col(text).alias("body"))
 
-        @F.arrow_udf("binary")
-        def decoded(rows: pa.Array) -> pa.Array:
+        def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = model.value
-            out = []
-            for ids, offsets in zip(rows.field("ids"), rows.field("offsets"), strict=True):
-                ids, offsets = ids.values.to_numpy(), offsets.values.to_numpy()
-                if not len(ids):
-                    out.append(b"")
-                    continue
-                lengths = known["lengths"][ids]
-                size = int(offsets[-1] - offsets[0] + lengths[-1])
-                source = np.repeat(known["begins"][ids] - (offsets - offsets[0]), lengths) + np.arange(size)
-                out.append(known["bytes"][source].tobytes())
-            return pa.array(out, pa.binary())
-
-        return decoded(tokens)
+            for batch in batches:
+                for first, texts in _chunks(batch["body"]):
+                    ids, counts = _encode(texts, known)
+                    lengths = known["lengths"][ids]
+                    begins = np.cumsum(lengths) - lengths
+                    starts = np.append(begins, lengths.sum())[np.append(0, np.cumsum(counts))]
+                    offsets = (begins - np.repeat(starts[:-1], counts)).astype(np.int32)
+                    columns = {"doc": batch["doc"].slice(first, len(texts)), "ids": _lists(ids, counts), "offsets": _lists(offsets, counts)}
+                    if decoded:
+                        columns["decoded"] = _decode(ids, offsets + np.repeat(starts[:-1], counts), starts, known)
+                    yield pa.record_batch(columns)
+
+        schema = f"doc {dict(rows.dtypes)['doc']}, ids array<int>, offsets array<int>" + ", decoded binary" * decoded
+        return rows.mapInArrow(encoded, schema)

@@ -63,13 +63,12 @@ def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of the text decoded from them."""
     coder = BytePairs(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
-    encoded = _table(spark, tables_dir, "documents").select("doc_id", coder.encode(F.col("text")).alias("tokens"))
-    ids = F.col("tokens.ids")
+    encoded = coder.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"), decoded=True)
     return encoded.select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(coder.decode(F.col("tokens")), 256).alias("decoded_sha256"),
+        "doc.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
