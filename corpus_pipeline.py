@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids and byte offsets of every document of the mix."""
     coder = BytePairs(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    tokens = docs.select("doc_id", "source", coder.encode(F.col("text")).alias("tokens"))
-    return tokens.select("doc_id", "source", F.size("tokens.ids").alias("n_tokens"), "tokens.ids", "tokens.offsets")
+    tokens = coder.encode(docs.select("doc_id", "source", "text"))
+    return tokens.select("doc.doc_id", "doc.source", F.size("ids").alias("n_tokens"), "ids", "offsets")
 
 
 STAGES = [
