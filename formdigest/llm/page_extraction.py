@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from formdigest.llm.page_layouts import layout
 from formdigest.llm.page_nodes import FEATURES, features, parse
 
-TRAINING_PAGES = 600
+TRAINING_PAGES = 800
 TREES, DEPTH = 20, 5
 PAGES_AT_ONCE = 200
 
@@ -40,7 +40,7 @@ def training_rows(seed: int) -> list[dict]:
         above = part[node.parent] if i else "mixed"
         part[i] = node.part or above
         if above != "other" and i:
-            holds_main = part[i] == "main" or part[i] == "mixed" and any(k > i for k in inside)
+            holds_main = part[i] == "main" or part[i] == "mixed" and bool(node.children) and any(k > i for k in inside)
             rows.append({"features": row, "label": float(holds_main)})
     return rows
 

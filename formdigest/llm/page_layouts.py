@@ -45,6 +45,8 @@ class _Page:
         shape = self.pick.random()
         if shape < 0.1:
             return f"<h{self.pick.randint(2, 4)}>{self.words(1, 6)}</h2>"
+        if shape < 0.12:
+            return f"{self.words(3, 60)}<br>"
         if shape < 0.16:
             return "<ul>" + "".join(f"<li>{self.words(1, 20)}</li>" for _ in range(self.pick.randint(1, 6))) + "</ul>"
         if shape < 0.2:
@@ -65,6 +67,11 @@ class _Page:
         }[kind]()
         return self.wrap(self.pick.choice(OTHERS[kind]), inner, "other")
 
+    def loose(self) -> str:
+        """A few words outside all parts, such as a skip link or a closing remark."""
+        text = self.words(1, self.pick.choice([3, 12, 25]))
+        return f'<a href="#main">{text}</a>' if self.pick.random() < 0.5 else text
+
     def article(self) -> str:
         parts = [self.paragraph() for _ in range(self.pick.choice([1, 2, 5, 12, 25]))]
         if self.pick.random() < 0.3:
@@ -78,7 +85,11 @@ class _Page:
     def page(self) -> str:
         before = [self.wrap(self.pick.choice(MENUS), self.links(3, 12), "other")] if self.pick.random() < 0.9 else []
         before += [self.other() for _ in range(self.pick.randint(0, 2))]
-        body = "".join([*before, self.article(), *[self.other() for _ in range(self.pick.randint(0, 4))]])
+        after = [self.other() for _ in range(self.pick.randint(0, 4))]
+        for around in (before, after):
+            if self.pick.random() < 0.4:
+                around.insert(self.pick.randint(0, len(around)), self.loose())
+        body = "".join([*before, self.article(), *after])
         return "<html><body>" + (f'<div class="wrap">{body}</div>' if self.pick.random() < 0.3 else body) + "</body></html>"
 
 

@@ -1,7 +1,8 @@
 """The block structure of an HTML page: nodes, their features and their text.
 
 One pass over the tags builds the tree of block elements. Inline markup only
-contributes text, links and attribute tokens.
+contributes text, links and attribute tokens. Text that stands loose between
+the blocks of an element is a node of its own, so that it can be judged apart.
 """
 
 from __future__ import annotations
@@ -38,9 +39,13 @@ HINTS = {
     "form": "form search login subscribe newsletter signup share social",
 }
 HINT_OF = {word: i for i, words in enumerate(HINTS.values()) for word in words.split()}
-TAG_GROUPS = ("article main", "nav", "header footer", "aside", "form fieldset", "ul ol dl table", "li td dt dd", "p blockquote pre", "h1 h2 h3 h4 h5 h6", "div section")
+TAG_GROUPS = ("article main", "nav", "header", "footer", "aside", "form fieldset", "ul ol dl table", "li td dt dd", "p blockquote pre", "h1 h2 h3 h4 h5 h6", "div section")
 GROUP_OF = {tag: i for i, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
-FEATURES = 7 + 4 + len(HINTS) + len(TAG_GROUPS)
+MAIN_HINT, MAIN_GROUP = HINT_OF["main"], GROUP_OF["main"]
+FEATURES = 7 + 4 + len(HINTS) + len(TAG_GROUPS) + 5
+
+
+LOOSE = "#text"
 
 
 @dataclass
@@ -61,19 +66,38 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block nodes in page order, and the text blocks as (node, text)."""
     nodes, blocks, text = [Node("html", -1, 0)], [], []
     at, linked, place, unseen = 0, False, 0, None
+    run = Node(LOOSE, 0, 0)  # what the text since the last block adds to its node
+    opened = Counter()  # elements that began inside the unseen part
 
     def add(raw: str) -> None:
         text.append(raw)
         seen = len(raw) - raw.count(" ")
-        nodes[at].chars += seen
-        nodes[at].linked += seen * linked
-        nodes[at].marks += raw.count(".") + raw.count(",")
+        run.chars += seen
+        run.linked += seen * linked
+        run.marks += raw.count(".") + raw.count(",")
 
-    def flush() -> None:
+    def flush(before_block: bool = False) -> None:
+        nonlocal run
         joined = BLANKS.sub(" ", html.unescape("".join(text))).strip(" ")
         text.clear()
-        if joined:
-            blocks.append((at, joined))
+        if joined and (before_block or nodes[at].children):
+            run.parent, run.depth = at, nodes[at].depth + 1
+            nodes[at].children.append(len(nodes))
+            blocks.append((len(nodes), joined))
+            nodes.append(run)
+        else:
+            nodes[at].chars, nodes[at].linked, nodes[at].marks = (
+                nodes[at].chars + run.chars, nodes[at].linked + run.linked, nodes[at].marks + run.marks
+            )
+            if joined:
+                blocks.append((at, joined))
+        run = Node(LOOSE, 0, 0)
+
+    def is_open(name: str) -> bool:
+        up = at
+        while up > 0 and nodes[up].tag != name:
+            up = nodes[up].parent
+        return up > 0
 
     after = 0
     while tag := TAG.search(page, after):
@@ -85,7 +109,12 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if unseen:
             if closing and name == unseen:
                 unseen, place = None, tag.end()
-            continue
+                continue
+            if name in BLOCKS:
+                opened[name] += -1 if closing else 1
+            if not closing or name not in BLOCKS or opened[name] >= 0 or not is_open(name):
+                continue
+            unseen, place = None, tag.start()  # the element around the unclosed one ends, and so does that
         if tag.start() > place:
             add(page[place : tag.start()])
         place = tag.end()
@@ -93,6 +122,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         if name in UNSEEN:
             unseen = None if closing or tag[0].endswith("/>") else name
+            opened.clear()
         elif name == "a":
             linked = not closing
         elif name == "br":
@@ -106,7 +136,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 up = nodes[up].parent
             at = nodes[up].parent if up > 0 else at
         else:
-            flush()
+            inside = name not in CLOSED_BY_ITSELF.get(nodes[at].tag, ()) and name not in ("html", "body")
+            flush(before_block=inside)
             while name in CLOSED_BY_ITSELF.get(nodes[at].tag, ()):
                 at = nodes[at].parent
             if name in ("html", "hr"):
@@ -128,7 +159,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
 
 
 def features(nodes: list[Node]) -> list[list[float]]:
-    """One row per node: subtree density, place among its siblings, attribute hints and tag group."""
+    """One row per node: subtree density, place among its siblings, attribute hints, tag group and the element around it."""
     total = [[n.chars, n.linked, n.marks, n.tags] for n in nodes]
     for i in range(len(nodes) - 1, 0, -1):
         above = total[nodes[i].parent]
@@ -148,5 +179,10 @@ def features(nodes: list[Node]) -> list[list[float]]:
         ]
         row += [float(h in node.hints) for h in range(len(HINTS))]
         row += [float(GROUP_OF.get(node.tag) == g) for g in range(len(TAG_GROUPS))]
+        outer = nodes[max(0, node.parent)]
+        row += [
+            float(node.tag == LOOSE), around / whole, float(MAIN_HINT in outer.hints or GROUP_OF.get(outer.tag) == MAIN_GROUP),
+            float(outer.tag in ("html", "body")), sum(alike[node.parent, tag] for tag in ("p", LOOSE)) / len(beside),
+        ]
         rows.append(row)
     return rows
