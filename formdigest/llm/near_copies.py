@@ -11,8 +11,12 @@ draw per shingle.
 Registers are cut into bands, and texts that share a band value are compared.
 Where many share one, they are compared with one of them first; those that this
 does not connect meet again through their rarest shingles, which finds every
-similar pair among them. Comparison is exact, on the sets of shingles. Classes
-are the connected components of the similar pairs.
+similar pair among them. Two texts are similar if they have at least ``SIMILAR``
+of their shingles in common, each counted as often as it occurs (the Jaccard
+similarity of multisets). That is compared exactly. It never exceeds the
+probability Jaccard, so the signatures meet every similar pair at least as often
+as its similarity promises. Classes are the connected components of the similar
+pairs.
 
 Defined results: equal word sequences share a class. Texts of one to four words
 are one shingle. NULL, empty and blank texts are equal word sequences too and
@@ -114,11 +118,17 @@ def _band_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles as a set in which the second and later occurrences of a shingle are elements of their own."""
     for batch in (part for whole in batches for part in _slices(whole)):
         owner, hashes = shingles(*_flat(batch["words"]))
-        pairs = np.unique(np.stack([owner.astype(np.uint64), hashes], axis=1), axis=0) if len(owner) else np.zeros((0, 2), np.uint64)
-        ends = np.searchsorted(pairs[:, 0], np.arange(batch.num_rows + 1, dtype=np.uint64))
-        sets = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.ascontiguousarray(pairs[:, 1]).view(np.int64)))
+        order = np.lexsort((hashes, owner))
+        owner, hashes = owner[order], hashes[order]
+        place = np.arange(len(owner))
+        new = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))[: len(owner)]
+        again = (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64)
+        elements = np.where(again > 0, _mix(hashes + again * STEP), hashes)
+        ends = np.searchsorted(owner, np.arange(batch.num_rows + 1))
+        sets = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(elements.view(np.int64)))
         yield pa.record_batch([batch["node"], sets], ["node", "shingles"])
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -37,10 +38,10 @@ def test_exact_copies_match_brute_force(spark):
 
 
 def _classes(texts):
-    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in map(words, texts)]
+    counted = [Counter(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) for w in map(words, texts)]
     root = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+        if (counted[a] & counted[b]).total() >= 0.8 * (counted[a] | counted[b]).total():
             old, new = max(root[a], root[b]), min(root[a], root[b])
             root = [new if r == old else r for r in root]
     return root
@@ -95,6 +96,21 @@ def test_similar_texts_meet_in_a_crowd_that_shares_a_passage(spark):
     assert len(set(got.values())) == 300
 
 
+def test_texts_with_repeated_passages_join_as_brute_force_says(spark):
+    pick = random.Random(12)
+    texts = []
+    for pair in range(150):
+        own = [f"own{pair}_{i}" for i in range(250)]
+        repeats = pair % 10
+        texts.append(" ".join(own + own[:50] * repeats))
+        own[pick.randrange(250)] = "edit"
+        texts.append(" ".join(own + own[:50] * (repeats + pick.choice([0, 1, 9]))))
+    want = _classes(texts)
+    got = {r.doc_id: r.class_id for r in near_copies.classes(documents(spark, texts)).collect()}
+    joined = [i for i in range(1, len(texts), 2) if want[i] == i - 1]
+    assert 50 < len(joined) < 120 and [got[i] for i in range(len(texts))] == want
+
+
 def test_signature_agreement_estimates_similarity():
     pick = np.random.default_rng(1)
     shared, own = (pick.integers(0, 2**63, n).astype(np.uint64) for n in (600, 200))
