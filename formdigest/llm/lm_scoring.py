@@ -1,18 +1,22 @@
 """Cross-entropy difference of documents between a target and a background model.
 
-Both models are interpolated word bigram models over one vocabulary, with the
-same smoothing and counts scaled to the same corpus size, so only the texts
+Both models are interpolated word-pair models over one vocabulary, with the same
+smoothing and with counts scaled to the same corpus size, so only the texts
 differ. A document's score is the mean over its words of the loss under the
 target model minus the loss under the background model: the lower, the more it
-reads like the target (Moore and Lewis, 2010).
+reads like the target (Moore and Lewis, 2010). A document is always scored by
+the counts of all others, so it cannot vouch for itself.
 
-Words and word pairs are counted over whole corpora in hash tables of a fixed
-size. That bounds what is sent to the executors at any corpus size; words that
-share a slot share a probability.
+Words and pairs are counted over the whole corpus, so the models grow with it and
+are never gathered in one place. Documents are taken in blocks. Each block lists
+its different words and pairs once, dealt over slices of the corpus-wide count by
+their hash, and gets the sums back in the same order. There are as many slices as
+the corpus needs for ``SLICE_KEYS`` keys each. Within a slice a key has 32 bits,
+so at any corpus size about one unseen pair in a thousand is taken for a seen one.
 
 Defined results: NULL and blank texts have no words and a NULL score. Repeated
-documents are counted and scored like any other. Without target documents both
-losses are those of the smoothed tables. An empty table gives no rows.
+documents are counted and scored like any other. Without target documents the
+target model gives every word the same chance. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -21,94 +25,172 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formdigest.llm.blocks import Numbering, flat, slices
 from formdigest.llm.words import words_of
+from formdigest.session import fresh_location
 
-SLOTS = 1 << 20
 PRIOR = 20.0
-
-
-def _pairs(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The slot of each word with the one before it; a text's first word follows slot 0."""
-    before = np.append(0, words[:-1]).astype(np.uint64)
-    starts = np.cumsum(counts) - counts
-    before[starts[counts > 0]] = 0
-    mixed = (before * np.uint64(SLOTS) + words.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(44)).astype(np.int64)
-
-
-def _flat(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return words.flatten().to_numpy().astype(np.int64), words.value_lengths().to_numpy()
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences in this task: words in the first half of the slots, pairs in the second."""
-    totals = np.zeros((2, 2 * SLOTS), np.int64)
-    for batch in batches:
-        words, counts = _flat(batch["words"])
-        target = np.repeat(batch["is_target"].to_numpy(zero_copy_only=False), counts)
-        slots = np.concatenate([words, SLOTS + _pairs(words, counts)])
-        totals[0] += np.bincount(slots, minlength=2 * SLOTS)
-        totals[1] += np.bincount(slots[np.tile(target, 2)], minlength=2 * SLOTS)
-    seen = np.flatnonzero(totals[0])
-    yield pa.record_batch([pa.array(seen), pa.array(totals[0][seen]), pa.array(totals[1][seen])], ["slot", "everywhere", "target"])
-
-
-def _hashed(documents: DataFrame, *columns: str, text: str) -> DataFrame:
-    slots = F.transform(words_of(F.lower(text)), lambda w: F.pmod(F.xxhash64(w), F.lit(SLOTS)).cast("int"))
-    return documents.select(*columns, slots.alias("words"))
-
-
-def count_ngrams(documents: DataFrame, targets: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(slot, everywhere, target): occurrences in all documents and in those whose id ``targets`` lists."""
-    chosen = targets.select(F.col(doc_id).alias("target_id")).distinct()
-    marked = documents.join(chosen, documents[doc_id] == chosen["target_id"], "left")
-    marked = marked.select(F.col(text).alias("body"), F.col("target_id").isNotNull().alias("is_target"))
-    counted = _hashed(marked, "is_target", text="body").mapInArrow(_count, "slot bigint, everywhere bigint, target bigint")
-    return counted.groupBy("slot").agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target"))
-
-
-def _tables(counts: DataFrame) -> np.ndarray:
-    """Word and pair counts of the target and of the background, scaled to the size of the smaller."""
-    rows = counts.toArrow()
-    tables = np.zeros((2, 2 * SLOTS), np.float32)
-    for i, name in enumerate(("target", "everywhere")):
-        tables[i, rows["slot"].to_numpy()] = rows[name].to_numpy()
-    sizes = tables[:, :SLOTS].sum(axis=1, dtype=np.float64)
-    return tables * (sizes[sizes > 0].min(initial=np.inf) / np.maximum(sizes, 1) if sizes.any() else sizes)[:, None].astype(np.float32)
+MODELS = ("everywhere", "target")
+BLOCK_WORDS = 3_000_000
+BATCH_WORDS = 1_000_000
+SLICE_KEYS = 4_000_000
+STEP = np.uint64(0x9E3779B97F4A7C15)
+NUMBERED = pa.schema([("block", pa.int64()), ("place", pa.int32()), ("words", pa.list_(pa.int32())), ("vocabulary", pa.list_(pa.int64()))])
+
+
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as word numbers, and after each block one row with the hashes that the numbers stand for."""
+    first = TaskContext.get().partitionId() << 24
+    words, filled, place, kind = Numbering(), 0, 0, None
+
+    def closing() -> pa.RecordBatch:
+        row = {"id": None, "block": first, "place": None, "words": None, "vocabulary": words.listed()}
+        return pa.RecordBatch.from_pylist([row], pa.schema([kind, *NUMBERED]))
+
+    for batch in (part for whole in batches for part in slices(whole, "words", BATCH_WORDS)):
+        kind = batch.schema.field("id")
+        hashes, counts = flat(batch["words"])
+        offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
+        numbers = pa.ListArray.from_arrays(offsets, pa.array(words.number(hashes).astype(np.int32)))
+        places = pa.array(np.arange(place, place + len(counts), dtype=np.int32))
+        columns = [batch["id"], pa.array(np.full(len(counts), first)), places, numbers, pa.nulls(len(counts), pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, schema=pa.schema([kind, *NUMBERED]))
+        place, filled = place + len(counts), filled + len(hashes)
+        if filled >= BLOCK_WORDS:
+            yield closing()
+            words, filled, place, first = Numbering(), 0, 0, first + 1
+    if place:
+        yield closing()
+
+
+def _column(rows: pa.Table, name: str) -> np.ndarray:
+    """A column's values but NULL; a group that one side of a join lacks has no columns at all."""
+    return rows[name].drop_null().to_numpy() if name in rows.column_names else np.empty(0, np.int64)
+
+
+class _Counted:
+    """A block's words and pairs. A text's first word is paired with number 0, a word after another with that plus 1."""
+
+    def __init__(self, rows: pa.Table):
+        documents = rows.filter(pa.compute.is_valid(rows["place"]))
+        listed = rows.filter(pa.compute.is_null(rows["place"]))["vocabulary"].combine_chunks()
+        self.hashes = listed.flatten().to_numpy().view(np.uint64)
+        self.documents, self.places = documents, documents["place"].to_numpy()
+        self.words, self.counts = flat(documents["words"].combine_chunks())
+        self.words = self.words.astype(np.int64)
+        self.owner = np.repeat(np.arange(len(self.counts)), self.counts)
+        self.before = np.append(0, self.words[:-1] + 1)
+        self.before[(np.cumsum(self.counts) - self.counts)[self.counts > 0]] = 0
+        self.pairs, self.pair = np.unique(self.before << 32 | self.words, return_inverse=True)
+
+    def dealt(self, slices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All words, then all pairs, in the order of their slices: numbers, 32-bit keys, and where each slice ends."""
+        before = np.append(np.uint64(0), self.hashes)[self.pairs >> 32]
+        mixed = (before * STEP ^ self.hashes[self.pairs & 0xFFFFFFFF]) * STEP
+        hashes = np.concatenate([self.hashes, mixed ^ (mixed >> np.uint64(29))])
+        slice_of = ((hashes >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
+        order = np.argsort(slice_of, kind="stable")
+        return order, hashes[order].astype(np.uint32), np.cumsum(np.bincount(slice_of, minlength=slices))
+
+    def totals(self, weight: np.ndarray | None = None) -> np.ndarray:
+        singles = np.bincount(self.words, weight, minlength=len(self.hashes))
+        return np.concatenate([singles, np.bincount(self.pair, weight, minlength=len(self.pairs))]).astype(np.int64)
+
+    def marked(self, places: np.ndarray) -> np.ndarray:
+        return np.isin(self.places, places)
+
+
+def _count(rows: pa.Table, targets: pa.Table, slices: int) -> pa.Table:
+    """A block's keys, slice by slice, with their occurrences in all documents and in targets."""
+    block = _Counted(rows)
+    target = block.totals(block.marked(_column(targets, "marked"))[block.owner].astype(float))
+    order, keys, ends = block.dealt(slices)
+    columns = [keys, *[counts[order].astype(np.int32) for counts in (block.totals(), target)]]
+    packed = [[c[i:j].tobytes() for i, j in zip([0, *ends], ends)] for c in columns]
+    return pa.table([np.arange(slices, dtype=np.int32), np.full(slices, rows["block"][0].as_py()), *packed], ["slice", "block", "keys", *MODELS])
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Corpus-wide counts of one slice, in the order in which each block listed its keys."""
+    parts = [np.frombuffer(keys.as_buffer(), np.uint32) for keys in rows["keys"]]
+    ends = np.cumsum([len(part) for part in parts])
+    _, at = np.unique(np.concatenate(parts), return_inverse=True)
+    out = [rows["slice"], rows["block"]]
+    for name in MODELS:
+        counts = np.concatenate([np.frombuffer(part.as_buffer(), np.int32) for part in rows[name]])
+        total = np.bincount(at, counts)[at].astype(np.int32)
+        out.append([total[i:j].tobytes() for i, j in zip([0, *ends], ends)])
+    return pa.table(out, ["slice", "of_block", *MODELS])
+
+
+def _own(owner: np.ndarray, types: np.ndarray) -> np.ndarray:
+    """How often each word's type occurs in its own document."""
+    _, at, times = np.unique(owner << 32 | types, return_inverse=True, return_counts=True)
+    return times[at]
+
+
+def losses(block: _Counted, known: np.ndarray, sizes: dict[str, float], is_target: np.ndarray) -> np.ndarray:
+    """Each document's mean loss per word, in nats, under the target and the background model."""
+    own_pair, own_word = _own(block.owner, block.pair), _own(block.owner, block.words)
+    # How often the word before occurs: its own counts, moved along by one.
+    starts, previous = block.before == 0, np.maximum(block.before - 1, 0)
+    own_before = np.where(starts, 1, np.append(1, own_word[:-1]))
+    means = []
+    for name, mine in (("target", is_target), ("everywhere", np.ones(len(is_target), bool))):
+        counts, mine = known[name], mine[block.owner]
+        scale = sizes["target_words"] / sizes["everywhere_words"] if name == "everywhere" and sizes["target_words"] else 1.0
+        pair = np.maximum(counts[len(block.hashes) + block.pair] - own_pair * mine, 0) * scale
+        word = np.maximum(counts[block.words] - own_word * mine, 0) * scale
+        context = np.where(starts, sizes[f"{name}_documents"], counts[previous])
+        context = np.maximum(context - own_before * mine, 0) * scale
+        size = np.maximum(sizes[f"{name}_words"] - block.counts[block.owner] * mine, 0) * scale
+        chance = (pair + PRIOR * (word + 1) / (size + sizes["vocabulary"])) / (context + PRIOR)
+        mean = np.full(len(block.counts), np.nan)
+        mean[block.counts > 0] = (np.bincount(block.owner, -np.log(chance), minlength=len(mean)) / np.maximum(block.counts, 1))[block.counts > 0]
+        means.append(mean)
+    return np.array(means)
 
 
 def score(documents: DataFrame, targets: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: id, ``n_words``, both losses in nats per word, and ``score``, their difference."""
-    model = documents.sparkSession.sparkContext.broadcast(_tables(count_ngrams(documents, targets, doc_id, text)))
-
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = model.value
-        sizes = tables[:, :SLOTS].sum(axis=1, dtype=np.float64)
-        for batch in batches:
-            words, counts = _flat(batch["words"])
-            pairs, before = SLOTS + _pairs(words, counts), np.append(0, words[:-1])
-            starts = (np.cumsum(counts) - counts)[counts > 0]
-            means = []
-            for table, size in zip(tables, sizes):
-                single = (table[words] + 1.0) / (size + SLOTS)
-                seen = table[before].astype(np.float64)
-                seen[starts] = 0
-                held = np.minimum(table[pairs], seen)
-                loss = -np.log((held + PRIOR * single) / (seen + PRIOR))
-                mean = np.full(len(counts), np.nan)
-                if len(words):
-                    mean[counts > 0] = np.add.reduceat(loss, starts) / counts[counts > 0]
-                means.append(mean)
-            columns = [*means, means[0] - means[1]]
-            yield pa.record_batch(
-                [batch["id"], pa.array(counts, pa.int64()), *[pa.array(c, from_pandas=True) for c in columns]],
-                ["id", "n_words", "target_loss", "background_loss", "score"],
-            )
-
-    rows = _hashed(documents.select(F.col(doc_id).alias("id"), F.col(text).alias("body")), "id", text="body")
+    """Per document: id, ``n_words``, both losses in nats per word, and ``score``, their difference.
+
+    ``targets`` lists the ids of the documents that the target model learns from.
+    """
+    spark, place = documents.sparkSession, fresh_location(documents.sparkSession, "numbered-words")
+    hashed = F.transform(words_of(F.lower(F.col(text))), lambda w: F.xxhash64(w))
+    rows = documents.select(F.col(doc_id).alias("id"), hashed.alias("words"))
     kind = dict(rows.dtypes)["id"]
-    scored = rows.mapInArrow(losses, f"id {kind}, n_words bigint, target_loss double, background_loss double, score double")
-    return scored.withColumnRenamed("id", doc_id)
+    rows.mapInArrow(_number, f"id {kind}, block bigint, place int, words array<int>, vocabulary array<bigint>").write.parquet(place)
+    stored = spark.read.parquet(place)
+    chosen = targets.select(F.col(doc_id).alias("id")).distinct()
+    marks = stored.where("place IS NOT NULL").select("id", "block", "place", F.size("words").alias("n")).join(chosen, "id", "left_semi").checkpoint()
+    everywhere = stored.where("place IS NOT NULL").agg(F.count("*").alias("documents"), F.sum(F.size("words")).alias("words")).first()
+    target = marks.agg(F.count("*").alias("documents"), F.sum("n").alias("words")).first()
+    vocabulary = stored.select(F.explode("vocabulary").alias("word")).distinct().count()
+    sizes = {f"{name}_{unit}": row[unit] or 0 for name, row in (("everywhere", everywhere), ("target", target)) for unit in ("documents", "words")}
+    sizes["vocabulary"] = vocabulary + 1
+
+    marks = marks.select(F.col("block").alias("of_block"), F.col("place").alias("marked"))
+    slices = sizes["everywhere_words"] // SLICE_KEYS + 1
+    counted = stored.groupBy("block").cogroup(marks.groupBy("of_block")).applyInArrow(
+        lambda rows, targets: _count(rows, targets, slices), "slice int, block bigint, keys binary, everywhere binary, target binary"
+    )
+    totals = counted.groupBy("slice").applyInArrow(_add_up, "slice int, of_block bigint, everywhere binary, target binary")
+    answers = totals.unionByName(marks, allowMissingColumns=True)
+
+    def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block, counts = _Counted(rows), answers.filter(pa.compute.is_valid(answers["slice"])).sort_by("slice")
+        order, _, _ = block.dealt(slices)
+        known = {name: np.empty(len(order)) for name in MODELS}
+        for name, table in known.items():
+            table[order] = np.frombuffer(b"".join(counts[name].to_pylist()), np.int32)
+        means = losses(block, known, sizes, block.marked(_column(answers, "marked")))
+        columns = [pa.array(c, from_pandas=True) for c in (*means, means[0] - means[1])]
+        return pa.table([block.documents["id"], pa.array(block.counts, pa.int64()), *columns], ["id", "n_words", "target_loss", "background_loss", "score"])
+
+    result = f"id {kind}, n_words bigint, target_loss double, background_loss double, score double"
+    return stored.groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(scored, result).withColumnRenamed("id", doc_id)

@@ -31,6 +31,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formdigest.llm.blocks import Numbering
 from formdigest.session import fresh_location
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,20 +120,12 @@ class _Vocabularies:
         return {"counts": [n_a, n_b, n_groups, n_links], "groups": written, "text": text_of[group], "pairs": pairs, "times": times}
 
 
-class _Block:
+class _Block(Numbering):
     """The different id pairs of a block of documents, numbered as they come."""
 
     def __init__(self):
-        self.name, self.chars = uuid.uuid4().hex, 0
-        self.keys, self.numbers, self.documents = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def number(self, pairs: np.ndarray) -> np.ndarray:
-        new = np.setdiff1d(pairs, self.keys)
-        numbers = np.append(self.numbers, len(self.keys) + np.arange(len(new)))
-        keys = np.append(self.keys, new)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.numbers = keys[order], numbers[order]
-        return self.numbers[np.searchsorted(self.keys, pairs)]
+        super().__init__()
+        self.name, self.chars, self.documents = uuid.uuid4().hex, 0, np.empty(0, np.int64)
 
     def add(self, texts: int, text: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """Each text's links as numbers of this block, with how often they occur in it."""
@@ -144,9 +137,9 @@ class _Block:
         offsets = pa.array(np.searchsorted(keys >> 32, np.arange(texts + 1)), pa.int32())
         return tuple(pa.ListArray.from_arrays(offsets, pa.array(v.astype(np.int32))) for v in (links, occur))
 
-    def listed(self, schema: pa.Schema) -> pa.RecordBatch:
+    def closing_row(self, schema: pa.Schema) -> pa.RecordBatch:
         """The row that closes the block: its pairs by number, and how many of its documents hold each."""
-        row = dict.fromkeys(schema.names) | {"block": self.name, "pairs": self.keys[np.argsort(self.numbers)], "documents": self.documents}
+        row = dict.fromkeys(schema.names) | {"block": self.name, "pairs": self.listed(), "documents": self.documents}
         return pa.RecordBatch.from_pylist([row], schema)
 
 
@@ -188,10 +181,10 @@ def align(documents: DataFrame, rank_file: str, piece_file: str, doc_id: str = "
                 first += len(texts)
                 block.chars += size
                 if block.chars >= BLOCK_CHARS:
-                    yield block.listed(schema)
+                    yield block.closing_row(schema)
                     block = _Block()
         if block.chars:
-            yield block.listed(schema)
+            yield block.closing_row(schema)
 
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(aligned, ALIGNED.format(kind=dict(rows.dtypes)["id"])).withColumnRenamed("id", doc_id)

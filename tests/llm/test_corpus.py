@@ -1,8 +1,10 @@
 """Mixing, sharding, tokens, language-model scores, page text and the whole pipeline."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -57,33 +59,64 @@ def test_tokens_match_a_public_encoder_and_decode(spark):
     pick = random.Random(4)
     parts = [*"ab's  \n\t'!12é 　😀ß", "'ll", "'re", " '", "word", "'S"]
     texts = [*TEXTS, *["".join(pick.choices(parts, k=pick.randint(0, 60))) for _ in range(3000)]]
-    coder = BytePairs(spark, path)
-    rows = documents(spark, texts).select("text", coder.encode(F.col("text")).alias("tokens")).select("*", coder.decode(F.col("tokens")).alias("back"))
+    docs = documents(spark, texts)
+    rows = BytePairs(spark, path).encode(docs, decoded=True)
+    assert rows.count() == len(texts) and BytePairs(spark, path).encode(docs.limit(0)).count() == 0
     for row in rows.collect():
-        assert row.tokens.ids == public.encode_ordinary(row.text or "")
-        assert bytes(row.back) == (row.text or "").encode()
-
-
-def test_scores_prefer_the_target(spark):
+        text = texts[row.doc.doc_id] or ""
+        assert row.ids == public.encode_ordinary(text)
+        assert bytes(row.decoded) == text.encode() and row.doc.kept == "mine"
+        sizes = [len(public.decode_single_token_bytes(i)) for i in row.ids]
+        assert row.offsets == [sum(sizes[:i]) for i in range(len(sizes))] or len(sizes) > 200
+
+
+def _losses(texts, targets, document):
+    """Target and background loss of one document, with all counts taken from the others."""
+    texts = [[w.lower() for w in words(t)] for t in texts]
+    vocabulary = len({w for t in texts for w in t}) + 1
+    corpora = [[t for i, t in enumerate(texts) if i != document and i in chosen] for chosen in (targets, range(len(texts)))]
+    whole = [sum(len(t) for i, t in enumerate(texts) if i in chosen) for chosen in (targets, range(len(texts)))]
+    losses = []
+    for corpus, scale in zip(corpora, (1, whole[0] / whole[1] if whole[0] else 1)):
+        single, pairs = Counter(w for t in corpus for w in t), Counter(p for t in corpus for p in zip([None, *t], t))
+        single[None], size, loss = len(corpus), sum(map(len, corpus)) * scale, 0
+        for before, word in zip([None, *texts[document]], texts[document]):
+            chance = lm_scoring.PRIOR * (single[word] * scale + 1) / (size + vocabulary)
+            loss -= math.log((pairs[before, word] * scale + chance) / (single[before] * scale + lm_scoring.PRIOR))
+        losses.append(loss / len(texts[document]))
+    return losses
+
+
+def test_scores_match_a_model_of_all_other_documents(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_WORDS", 1500)
+    monkeypatch.setattr(lm_scoring, "BATCH_WORDS", 400)
+    monkeypatch.setattr(lm_scoring, "SLICE_KEYS", 900)
     pick = random.Random(6)
     good, bad = ([f"{kind}{i}" for i in range(50)] for kind in "gb")
-    texts = [" ".join(pick.choices(good if i % 2 else bad, k=80)) for i in range(200)] + [None, " "]
-    docs = documents(spark, texts)
+    texts = [" ".join(pick.choices(good if i % 2 else bad, k=80)) for i in range(100)] + [None, " ", "Once g1", "once G1"]
+    docs = documents(spark, texts).withColumn("target_id", F.lit(1)).repartition(3)
     rows = {r.doc_id: r for r in lm_scoring.score(docs, docs.where("doc_id % 4 = 1")).collect()}
-    held_out = [rows[i].score for i in range(200) if i % 4 == 3]
-    assert max(held_out) < min(rows[i].score for i in range(0, 200, 2))
-    assert rows[200].score is None and rows[201].n_words == 0 and rows[5].n_words == len(words(texts[5]))
+    assert len(rows) == len(texts) and rows[100].score is None and rows[101].n_words == 0
+    for i in (0, 1, 2, 3, 57, 99, 102, 103):
+        target, background = _losses(texts, set(range(1, len(texts), 4)), i)
+        assert rows[i].target_loss == pytest.approx(target) and rows[i].background_loss == pytest.approx(background)
+        assert rows[i].score == pytest.approx(target - background) and rows[i].n_words == len(words(texts[i]))
+    held_out = [rows[i].score for i in range(100) if i % 4 == 3]
+    assert max(held_out) < min(rows[i].score for i in range(0, 100, 2))
+    untrained = {r.doc_id: r.target_loss for r in lm_scoring.score(docs, docs.limit(0)).collect()}
+    assert untrained[5] == pytest.approx(_losses(texts, set(), 5)[0])
+    assert lm_scoring.score(docs.limit(0), docs).count() == 0
 
 
 def test_page_text(spark):
-    trees = page_extraction.as_arrays(page_extraction.train(spark, 300))
+    trees = page_extraction.as_arrays(page_extraction.train(spark))
     right = [((page_extraction.margins(np.array([r["features"] for r in rows]), trees) > 0) == [r["label"] for r in rows]).mean()
              for rows in map(page_extraction.training_rows, range(9000, 9060))]
     assert np.mean(right) > 0.98
     page = (
-        '<html><head><title>T</title></head><body><nav><ul><li><a href="/">Home</a></li><li><a href="/a">About us</a></li></ul></nav><div class="ad">'
+        '<html><head><title>T</title></head><body><a href="#main">Skip to content</a><nav><ul><li><a href="/">Home</a></li><li><a href="/a">About us</a></li></ul></nav><div class="ad">'
         "<p>Buy now.</p></div><article><h1>A&amp;B</h1><p>Some  <b>long</b>\ntext here, with words.<p>No.<script>x='<p>'</script></article>"
-        '<section class="comments"><div class="comment"><p>First!</p></div></section><footer>&copy; me'
+        '<section class="comments"><div class="comment"><p>First!</p></div></section><footer>&copy; me</footer></body></html>Served in 3 ms'
     )
     text = page_extraction.extractor(spark, trees)
     pages = spark.createDataFrame([(page,), (None,), ("",), ("<" * 3000,)], "html string")
@@ -101,6 +134,18 @@ def test_text_after_an_open_head_and_after_scripts_is_seen():
         assert [text for _, text in page_nodes.parse(page)[1]] == blocks, page
 
 
+def test_unclosed_unseen_elements_end_with_the_element_around_them():
+    for name in ("button", "select", "svg", "noscript", "template"):
+        page = f"<div><p>One.</p><div><{name}>x<div>y</div>z</div><p>Two.</p></div><{name}>u<p>v</p></{name}><p>Three.</p>"
+        assert [text for _, text in page_nodes.parse(page)[1]] == ["One.", "Two.", "Three."], name
+
+
+def test_loose_text_is_a_node_of_its_own():
+    nodes, blocks = page_nodes.parse("<body>Skip <a>this</a><div>a<p>b</p>c</div><p>d</p>e</body></html>f")
+    assert [(nodes[i].tag, text) for i, text in blocks] == [(page_nodes.LOOSE if t in ("Skip this", "a", "c", "e", "f") else "p", t) for t in ("Skip this", "a", "b", "c", "d", "e", "f")]
+    assert (nodes[blocks[0][0]].chars, nodes[blocks[0][0]].linked, nodes[1].chars) == (8, 4, 0)
+
+
 def test_share_of_like_siblings_counts_all_of_them():
     nodes, _ = page_nodes.parse("<p>a" * 60 + "<div>b</div>" * 40)
     column = 10
