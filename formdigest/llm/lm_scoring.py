@@ -35,8 +35,8 @@ from formdigest.session import fresh_location
 
 PRIOR = 20.0
 MODELS = ("everywhere", "target")
-BLOCK_WORDS = 3_000_000
-BATCH_WORDS = 1_000_000
+BLOCK_WORDS = 1_000_000
+BATCH_WORDS = 250_000
 SLICE_KEYS = 4_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 NUMBERED = pa.schema([("block", pa.int64()), ("place", pa.int32()), ("words", pa.list_(pa.int32())), ("vocabulary", pa.list_(pa.int64()))])
@@ -88,13 +88,13 @@ class _Counted:
         self.pairs, self.pair = np.unique(self.before << 32 | self.words, return_inverse=True)
 
     def dealt(self, slices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words, then all pairs, in the order of their slices: numbers, 32-bit keys, and where each slice ends."""
+        """All words, then all pairs, by slice and key: their numbers, 32-bit keys, and where each slice ends."""
         before = np.append(np.uint64(0), self.hashes)[self.pairs >> 32]
         mixed = (before * STEP ^ self.hashes[self.pairs & 0xFFFFFFFF]) * STEP
         hashes = np.concatenate([self.hashes, mixed ^ (mixed >> np.uint64(29))])
-        slice_of = ((hashes >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
-        order = np.argsort(slice_of, kind="stable")
-        return order, hashes[order].astype(np.uint32), np.cumsum(np.bincount(slice_of, minlength=slices))
+        slice_of, keys = (hashes >> np.uint64(32)) % np.uint64(slices), hashes & np.uint64(0xFFFFFFFF)
+        order = np.argsort(slice_of << np.uint64(32) | keys, kind="stable")
+        return order, keys[order].astype(np.int64), np.cumsum(np.bincount(slice_of.astype(np.int64), minlength=slices))
 
     def totals(self, weight: np.ndarray | None = None) -> np.ndarray:
         singles = np.bincount(self.words, weight, minlength=len(self.hashes))
@@ -104,27 +104,37 @@ class _Counted:
         return np.isin(self.places, places)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Small numbers up to 32 bits, compressed."""
+    return pa.compress(values.astype(np.uint32).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(rows: pa.Table, name: str) -> list[np.ndarray]:
+    pairs = zip(rows[name], rows["size"].to_pylist(), strict=True)
+    return [np.frombuffer(pa.decompress(part.as_buffer(), 4 * size, codec="zstd", asbytes=True), np.uint32) for part, size in pairs]
+
+
 def _count(rows: pa.Table, targets: pa.Table, slices: int) -> pa.Table:
     """A block's keys, slice by slice, with their occurrences in all documents and in targets."""
     block = _Counted(rows)
     target = block.totals(block.marked(_column(targets, "marked"))[block.owner].astype(float))
     order, keys, ends = block.dealt(slices)
-    columns = [keys, *[counts[order].astype(np.int32) for counts in (block.totals(), target)]]
-    packed = [[c[i:j].tobytes() for i, j in zip([0, *ends], ends)] for c in columns]
-    return pa.table([np.arange(slices, dtype=np.int32), np.full(slices, rows["block"][0].as_py()), *packed], ["slice", "block", "keys", *MODELS])
+    parts = list(zip([0, *ends], ends))
+    columns = [[_packed(np.diff(keys[i:j], prepend=0)) for i, j in parts]]
+    columns += [[_packed(counts[order[i:j]]) for i, j in parts] for counts in (block.totals(), target)]
+    listed = [np.arange(slices, dtype=np.int32), np.full(slices, rows["block"][0].as_py()), np.diff(ends, prepend=0).astype(np.int32)]
+    return pa.table([*listed, *columns], ["slice", "block", "size", "keys", *MODELS])
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """Corpus-wide counts of one slice, in the order in which each block listed its keys."""
-    parts = [np.frombuffer(keys.as_buffer(), np.uint32) for keys in rows["keys"]]
-    ends = np.cumsum([len(part) for part in parts])
-    _, at = np.unique(np.concatenate(parts), return_inverse=True)
-    out = [rows["slice"], rows["block"]]
+    ends = np.cumsum(rows["size"].to_numpy())
+    _, at = np.unique(np.concatenate([np.cumsum(steps, dtype=np.uint32) for steps in _unpacked(rows, "keys")]), return_inverse=True)
+    out = [rows["slice"], rows["block"], rows["size"]]
     for name in MODELS:
-        counts = np.concatenate([np.frombuffer(part.as_buffer(), np.int32) for part in rows[name]])
-        total = np.bincount(at, counts)[at].astype(np.int32)
-        out.append([total[i:j].tobytes() for i, j in zip([0, *ends], ends)])
-    return pa.table(out, ["slice", "of_block", *MODELS])
+        total = np.bincount(at, np.concatenate(_unpacked(rows, name)))[at]
+        out.append([_packed(total[i:j]) for i, j in zip([0, *ends], ends)])
+    return pa.table(out, ["slice", "of_block", "size", *MODELS])
 
 
 def _own(owner: np.ndarray, types: np.ndarray) -> np.ndarray:
@@ -177,9 +187,9 @@ def score(documents: DataFrame, targets: DataFrame, doc_id: str = "doc_id", text
     marks = marks.select(F.col("block").alias("of_block"), F.col("place").alias("marked"))
     slices = sizes["everywhere_words"] // SLICE_KEYS + 1
     counted = stored.groupBy("block").cogroup(marks.groupBy("of_block")).applyInArrow(
-        lambda rows, targets: _count(rows, targets, slices), "slice int, block bigint, keys binary, everywhere binary, target binary"
+        lambda rows, targets: _count(rows, targets, slices), "slice int, block bigint, size int, keys binary, everywhere binary, target binary"
     )
-    totals = counted.groupBy("slice").applyInArrow(_add_up, "slice int, of_block bigint, everywhere binary, target binary")
+    totals = counted.groupBy("slice").applyInArrow(_add_up, "slice int, of_block bigint, size int, everywhere binary, target binary")
     answers = totals.unionByName(marks, allowMissingColumns=True)
 
     def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -187,7 +197,7 @@ def score(documents: DataFrame, targets: DataFrame, doc_id: str = "doc_id", text
         order, _, _ = block.dealt(slices)
         known = {name: np.empty(len(order)) for name in MODELS}
         for name, table in known.items():
-            table[order] = np.frombuffer(b"".join(counts[name].to_pylist()), np.int32)
+            table[order] = np.concatenate(_unpacked(counts, name))
         means = losses(block, known, sizes, block.marked(_column(answers, "marked")))
         columns = [pa.array(c, from_pandas=True) for c in (*means, means[0] - means[1])]
         return pa.table([block.documents["id"], pa.array(block.counts, pa.int64()), *columns], ["id", "n_words", "target_loss", "background_loss", "score"])
