@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formdigest.functions.consent import anonymity_flag, consent_flag
-from formdigest.functions.periods import week_start
+from formdigest.functions.labels import rating_band
+from formdigest.functions.periods import ntz_literal, week_start
 from formdigest.functions.text import normalize_key
 from formdigest.operators.feedback import coach_keys
 from formdigest.operators.pivot import KEYS
@@ -83,3 +86,29 @@ def session_delays(submissions: DataFrame, sessions: DataFrame, coaches: DataFra
     hours = F.timestamp_diff("MICROSECOND", F.col("session_at"), F.col("created_at")) / 3_600_000_000
     timed = answered.select("coach_id", week_start(F.col("session_at")).alias("week_start"), hours.alias("hours"))
     return timed.join(coaches.select("coach_id", "team"), "coach_id", "left").select("team", "week_start", "hours")
+
+
+def return_after_feedback(responses: DataFrame, sessions: DataFrame, days: int = 28) -> DataFrame:
+    """Per week and rating band of a session's feedback: how many members came back within ``days``.
+
+    Sessions of the last ``days`` are left out, because their members may still
+    return. Sessions without a form stay out of the join, where their NULL ids
+    would all meet in one task.
+    """
+    latest = sessions.agg(F.max("session_at")).first()[0]
+    if latest is None:
+        latest = dt.datetime(1970, 1, 1)
+    length = days * 24 * 3_600_000_000
+    moment = F.timestamp_diff("MICROSECOND", ntz_literal(dt.date(1970, 1, 1)), F.col("session_at"))
+    soon = Window.partitionBy("member_id").orderBy("moment").rangeBetween(1, length)
+    known = sessions.select("member_id", "session_at", "feedback_id", moment.alias("moment")).withColumn("returned", F.count(F.lit(1)).over(soon) > 0)
+    known = known.where(F.col("session_at") <= ntz_literal(latest - dt.timedelta(days=days)))
+    rated = responses.where(consent_flag(F.col("consent_raw"))).groupBy(F.col("submission_id").alias("feedback_id")).agg(F.max("rating").alias("rating"))
+    rated = rated.select("feedback_id", rating_band(F.col("rating")).alias("band"))
+    banded = known.where("feedback_id IS NOT NULL").join(rated, "feedback_id", "left").unionByName(
+        known.where("feedback_id IS NULL").withColumn("band", F.lit(None).cast("string"))
+    )
+    counts = banded.groupBy(week_start(F.col("session_at")).alias("week_start"), F.coalesce("band", F.lit("none")).alias("band")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("returned").alias("returned")
+    )
+    return counts.withColumn("return_rate", F.col("returned") / F.col("sessions"))

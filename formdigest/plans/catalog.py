@@ -30,6 +30,7 @@ from formdigest.operators import render as R
 from formdigest.operators import sessions as SE
 from formdigest.operators import suggestions
 from formdigest.operators import summaries as S
+from formdigest.operators import wording
 from formdigest.operators.pivot import DEFAULT_RULES, pivot_answers, pivot_rating, rules_for
 from formdigest.plans import members, runs
 from formdigest.session import fresh_location
@@ -460,6 +461,14 @@ def report_corrections(spark: SparkSession, d: str) -> DataFrame:
     return corrections.report_corrections(_subs(spark, d), _coaches(spark, d))
 
 
+def withdrawn_consent(spark: SparkSession, d: str) -> DataFrame:
+    return DG.withdrawn_consent(_subs(spark, d), _coaches(spark, d))
+
+
+def low_rating_words(spark: SparkSession, d: str) -> DataFrame:
+    return wording.low_rating_words(pivot_answers(_subs(spark, d), rules_for("consent_raw", "rating", "comments")))
+
+
 # Sessions -----------------------------------------------------------------
 
 
@@ -475,6 +484,10 @@ def coach_response_rates(spark: SparkSession, d: str) -> DataFrame:
     return SE.coach_response_rates(_consent_answers(spark, d), _sessions(spark, d), _coaches(spark, d))
 
 
+def return_after_feedback(spark: SparkSession, d: str) -> DataFrame:
+    return SE.return_after_feedback(pivot_answers(_subs(spark, d), rules_for("consent_raw", "rating")), _sessions(spark, d))
+
+
 def link_feedback_to_sessions(spark: SparkSession, d: str) -> DataFrame:
     return links.link_feedback_to_sessions(_subs(spark, d), _sessions(spark, d), _coaches(spark, d))
 

@@ -1,6 +1,8 @@
 """Corrections, sessions, testimonials, reminders and suggestions against plain-Python models of their rules."""
 
 import datetime as dt
+import math
+import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
@@ -238,3 +240,60 @@ def test_links_take_the_closest_pair_first(spark):
     links = C.links.closest_links(spark.createDataFrame(chain, columns)).collect()
     assert {(r.session_id, r.submission_id) for r in links} == {*((i, str(i)) for i in range(8)), (19, "x")}
     assert C.links.closest_links(spark.createDataFrame([], columns)).count() == 0
+
+
+def _band(rating):
+    return "unrated" if rating is None else "positive" if rating >= 4 else "neutral" if rating == 3 else "negative"
+
+
+def test_withdrawn_consent(spark, folder):
+    latest = {}
+    for row in M.table(folder, "form_submissions"):
+        for key, r in M.responses(folder, [row]).items():
+            strictness = 2 if not _consents(r) else int(_anonymous(r))
+            latest[key] = max(latest.get(key, (dt.datetime.min, 0)), (row["updated_at"] or row["created_at"], strictness))
+    known, want = set(_coach_of(folder).values()), {}
+    for key, r in M.responses(folder).items():
+        if _consents(r) and r["coach_name"] is not None and M.key(r["coach_name"]) in known:
+            change = "refused" if latest[key][1] == 2 else "anonymous" if latest[key][1] > _anonymous(r) else None
+            if change:
+                want[key] = (_midnight(M.week_of(key[1])), r["coach_name"], change)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in C.withdrawn_consent(spark, folder).collect()} == want
+
+
+def test_return_after_feedback(spark, folder):
+    ratings = defaultdict(list)
+    for (submitted, _, _), r in M.responses(folder).items():
+        if _consents(r):
+            ratings[submitted].append(r["rating"])
+    sessions, visits, counts = M.table(folder, "sessions"), defaultdict(list), defaultdict(lambda: [0, 0])
+    for s in sessions:
+        visits[s["member_id"]].append(s["session_at"])
+    last = max(s["session_at"] for s in sessions)
+    for s in sessions:
+        at = s["session_at"]
+        if at <= last - 28 * DAY:
+            given = ratings.get(s["feedback_id"])
+            band = _band(max((r for r in given if r is not None), default=None)) if given else "none"
+            count = counts[_midnight(M.week_of(at)), band]
+            count[0] += 1
+            count[1] += any(at < other <= at + 28 * DAY for other in visits[s["member_id"]])
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in C.return_after_feedback(spark, folder).collect()}
+    assert got == {k: (n, back, back / n) for k, (n, back) in counts.items()}
+
+
+def test_low_rating_words(spark, folder):
+    counts, totals = defaultdict(Counter), Counter()
+    for r in M.responses(folder).values():
+        comment, band = (r["comments"] or "").lower(), _band(r["rating"])
+        found = set("".join(c if unicodedata.category(c)[0] in "LM" else " " for c in comment).split())
+        if _consents(r) and found and band in ("negative", "positive"):
+            totals[band] += 1
+            for word in found:
+                counts[word][band] += 1
+    got = {r.word: (r.negative, r.positive, r.log_odds) for r in C.low_rating_words(spark, folder).collect()}
+    assert set(got) == set(counts)
+    for word, (negative, positive, odds) in got.items():
+        assert (negative, positive) == (counts[word]["negative"], counts[word]["positive"])
+        low, high = ((n + 0.5) / (totals[b] - n + 0.5) for b, n in (("negative", negative), ("positive", positive)))
+        assert odds == pytest.approx(math.log(low) - math.log(high))
