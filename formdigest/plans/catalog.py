@@ -36,7 +36,7 @@ from formdigest.plans import members, runs
 from formdigest.session import fresh_location
 from formdigest.sources import loading
 from formdigest.sources import tables as T
-from formdigest.streaming import feedback_stream
+from formdigest.streaming import alerts, feedback_stream
 
 REPORT_AS_OF = dt.date(2024, 12, 30)
 GENERATED_AT = dt.datetime(2024, 12, 30, 7, 0, tzinfo=dt.timezone.utc)
@@ -525,3 +525,7 @@ def stream_feedback(spark: SparkSession, d: str) -> DataFrame:
 def stream_coach_week_summaries(spark: SparkSession, d: str) -> DataFrame:
     state = fresh_location(spark, "summary-stream")
     return feedback_stream.stream_coach_week_summaries(spark, T.table_path(d, T.SUBMISSIONS), _coaches(spark, d), state)
+
+
+def stream_low_rating_alerts(spark: SparkSession, d: str) -> DataFrame:
+    return alerts.stream_low_rating_alerts(spark, T.table_path(d, T.SUBMISSIONS), fresh_location(spark, "alert-stream"))

@@ -6,8 +6,9 @@ from pathlib import Path
 from formdigest.operators.feedback import weekly_feedback
 from formdigest.operators.pivot import pivot_answers
 from formdigest.sources.tables import read_coaches, read_submissions
-from formdigest.streaming import feedback_stream
+from formdigest.streaming import alerts, feedback_stream
 
+from . import model as M
 from .compare import spark_rows
 
 
@@ -41,3 +42,23 @@ def test_restarted_stream_matches_batch_across_snapshots(spark, odd, scratch_dir
     # Five batches with a snapshot after the fourth: the snapshot and one batch are read.
     read = {Path(f).parent.name for f in got.inputFiles()}
     assert read == {"b=000000000003", "b=000000000004"}
+
+
+def test_each_alert_is_written_once_across_restarts(spark, odd, scratch_dir):
+    want = {}
+    for row in M.table(odd, "form_submissions"):
+        for key, r in M.responses(odd, [row]).items():
+            if (r["consent_raw"] or "").lower().startswith("yes") and r["rating"] is not None and r["rating"] < 3:
+                want.setdefault(key, set()).add((r["coach_name"], r["rating"]))
+    subs = read_submissions(spark, odd)
+    subs.repartition(4, "loaded_at").write.parquet(scratch_dir + "/all")
+    files = sorted(Path(scratch_dir, "all").glob("part-*.parquet"))
+    incoming, state = Path(scratch_dir, "incoming"), scratch_dir + "/state"
+    incoming.mkdir()
+    for arrived in (files[:2], files[2:], []):
+        for file in arrived:
+            shutil.copy(file, incoming)
+        found = alerts.stream_low_rating_alerts(spark, str(incoming), state, files_per_trigger=1).collect()
+    assert want and len(found) == len(want)
+    assert all((r.coach_name, r.rating) in want[r.submission_id, r.created_at, r.form_id] for r in found)
+    assert {r.week_start.date() for r in found} == {M.week_of(created) for _, created, _ in want}
