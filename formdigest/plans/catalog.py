@@ -26,6 +26,7 @@ from formdigest.operators import diagnostics as DG
 from formdigest.operators import feedback as FB
 from formdigest.operators import links
 from formdigest.operators import outbox as OB
+from formdigest.operators import ratings
 from formdigest.operators import render as R
 from formdigest.operators import sessions as SE
 from formdigest.operators import suggestions
@@ -469,6 +470,11 @@ def low_rating_words(spark: SparkSession, d: str) -> DataFrame:
     return wording.low_rating_words(pivot_answers(_subs(spark, d), rules_for("consent_raw", "rating", "comments")))
 
 
+def adjusted_coach_ratings(spark: SparkSession, d: str) -> DataFrame:
+    responses = pivot_answers(_subs(spark, d), rules_for("coach_name", "consent_raw", "rating", "customer_name"))
+    return ratings.adjusted_coach_ratings(responses, _coaches(spark, d))
+
+
 # Sessions -----------------------------------------------------------------
 
 
