@@ -3,8 +3,10 @@
 Texts are equal when nothing but white space tells them apart. Each batch is
 grouped by the SHA-256 of its texts. A static filter over the digests of the
 stored groups then screens the batch: most new digests are surely absent and
-never meet the stored ones, and the rest are joined to the stored groups on all
-32 bytes of the digest, so a false alarm of the filter changes nothing.
+never meet the stored ones. The rest are joined to the stored groups of their
+digest, and one text of each side is compared byte by byte. Neither a false
+alarm of the filter nor two texts of one digest in different batches can
+therefore join groups that differ.
 
 Of equal texts the row with the longest original text stays, then the one with
 the smallest id. Defined results: NULL counts as empty, and empty texts are
@@ -37,6 +39,10 @@ def _part(parts: int) -> Column:
     return F.pmod(F.hash("digest"), F.lit(parts)).alias("part")
 
 
+def digest_of(body: Column) -> Column:
+    return F.unhex(F.sha2(body, 256))
+
+
 def build_filters(groups: DataFrame, parts: int) -> DataFrame:
     """One filter per part of the stored digests."""
 
@@ -62,18 +68,36 @@ def screen(digests: DataFrame, filters: DataFrame, parts: int) -> DataFrame:
     return new.cogroup(filters.groupBy("part")).applyInArrow(perhaps, "digest binary")
 
 
-def add_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored groups with a grouped batch added: (digest, best, group_size), one row per digest."""
+def _confirmed(stored: DataFrame, suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """(digest, first) for every suspect group: the first batch of the stored group with the same text, or NULL.
+
+    ``texts`` has (digest, id, body) of all documents; one text per group is compared.
+    """
+    new = suspects.select("digest", "best.id", F.lit(None).cast("int").alias("first"), F.lit(True).alias("new"))
+    old = stored.join(suspects.select("digest"), "digest", "left_semi").select("digest", "best.id", F.col("batches")[0].alias("first"), F.lit(False).alias("new"))
+    asked = new.unionByName(old).withColumnsRenamed({"digest": "of_digest", "id": "of_id"})
+    bodies = texts.join(asked, (F.col("digest") == F.col("of_digest")) & F.col("id").eqNullSafe(F.col("of_id")))
+    return bodies.groupBy("digest", "body").agg(F.min("first").alias("first"), F.max("new").alias("new")).where("new").select("digest", "first")
+
+
+def add_batch(stored: DataFrame, batch: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stored groups with a grouped batch added: (digest, batches, best, group_size), one row per text.
+
+    ``batches`` lists the batches that hold the text, the first one first.
+    """
     parts = stored.count() // FILTER_KEYS + 1
     suspects = screen(batch, build_filters(stored, parts), parts).withColumn("suspect", F.lit(True)).checkpoint()
-    marked = batch.join(suspects, "digest", "left")
-    known = marked.where("suspect").select("digest", F.col("best").alias("new_best"), F.col("group_size").alias("new_size"))
-    merged = stored.join(known, "digest", "full").select(
+    marked = batch.join(suspects, "digest", "left").checkpoint()
+    suspected = marked.where("suspect").drop("suspect")
+    judged = suspected.join(_confirmed(stored, suspected, texts), "digest").checkpoint()
+    known = judged.where("first IS NOT NULL").select("digest", "first", *[F.col(c).alias(f"new_{c}") for c in ("batches", "best", "group_size")])
+    merged = stored.withColumn("first", F.col("batches")[0]).join(known, ["digest", "first"], "left").select(
         "digest",
-        F.least("best", "new_best").alias("best"),
-        (F.coalesce("group_size", F.lit(0)) + F.coalesce("new_size", F.lit(0))).alias("group_size"),
+        F.concat("batches", F.coalesce("new_batches", F.array().cast("array<int>"))).alias("batches"),
+        F.least("best", F.coalesce("new_best", "best")).alias("best"),
+        (F.col("group_size") + F.coalesce("new_group_size", F.lit(0))).alias("group_size"),
     )
-    return merged.unionByName(marked.where("suspect IS NULL").drop("suspect"))
+    return merged.unionByName(marked.where("suspect IS NULL").drop("suspect")).unionByName(judged.where("first IS NULL").drop("first"))
 
 
 def decide(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", batches: int = 2) -> DataFrame:
@@ -83,20 +107,20 @@ def decide(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", bat
     of those before it.
     """
     work_dir(documents.sparkSession)
-    body = F.coalesce(F.col(text), F.lit(""))
     rows = documents.select(
         F.col(doc_id).alias("id"),
-        F.unhex(F.sha2(squeezed(body), 256)).alias("digest"),
-        (-F.length(body)).alias("shortness"),
+        digest_of(squeezed(F.col(text))).alias("digest"),
+        (-F.length(F.coalesce(F.col(text), F.lit("")))).alias("shortness"),
         F.monotonically_increasing_id().alias("row"),
-    ).checkpoint()
+    )
+    rows = rows.withColumn("batch", F.pmod(F.xxhash64("row"), F.lit(batches)).cast("int")).checkpoint()
+    texts = documents.select(F.col(doc_id).alias("id"), squeezed(F.col(text)).alias("body")).withColumn("digest", digest_of(F.col("body")))
     best = F.min(F.struct("shortness", F.col("id").isNull().alias("no_id"), "id", "row")).alias("best")
     stored = None
     for i in range(batches):
-        part = rows.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == i)
-        batch = part.groupBy("digest").agg(best, F.count("*").alias("group_size")).checkpoint()
-        stored = batch if stored is None else add_batch(stored, batch).checkpoint()
-    return rows.join(stored, "digest").select(
+        batch = rows.where(F.col("batch") == i).groupBy("digest").agg(F.array(F.lit(i)).alias("batches"), best, F.count("*").alias("group_size")).checkpoint()
+        stored = batch if stored is None else add_batch(stored, batch, texts).checkpoint()
+    return rows.join(stored.withColumn("batch", F.explode("batches")).drop("batches"), ["digest", "batch"]).select(
         F.col("id").alias(doc_id),
         F.col("best.id").alias("keep_id"),
         "group_size",

@@ -35,6 +35,25 @@ def test_exact_copies_match_brute_force(spark):
     assert sorted(r.doc_id for r in stay.collect()) == sorted(i for i, w in want.items() if w[2])
     twice = exact_copies.drop_copies(docs.unionByName(docs)).collect()
     assert sorted(r.doc_id for r in twice) == sorted(i for i, w in want.items() if w[2])
+    assert exact_copies.decide(docs.limit(0)).count() == 0
+
+
+def test_texts_of_one_digest_stay_apart(spark):
+    """Made-up digests: four texts, two of them equal, all with the same digest."""
+    bodies = ["x", "y", "x", "z"]
+    texts = spark.createDataFrame([(bytes(32), i, body) for i, body in enumerate(bodies)], "digest binary, id long, body string")
+    groups = [
+        spark.createDataFrame(
+            [(bytes(32), [i], (-1, False, i, i), 1)],
+            "digest binary, batches array<int>, best struct<shortness:int,no_id:boolean,id:long,row:long>, group_size long",
+        )
+        for i in range(len(bodies))
+    ]
+    exact_copies.work_dir(spark)
+    stored = groups[0]
+    for batch in groups[1:]:
+        stored = exact_copies.add_batch(stored, batch, texts).checkpoint()
+    assert sorted((r.batches, r.best.id, r.group_size) for r in stored.collect()) == [([0, 2], 0, 2), ([1], 1, 1), ([3], 3, 1)]
 
 
 def _classes(texts):
