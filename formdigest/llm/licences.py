@@ -72,7 +72,7 @@ class Model:
     known_from: float
 
 
-def _examples(spark: SparkSession, documents: DataFrame, text: str) -> DataFrame:
+def _examples(spark: SparkSession, documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(family, terms, pairs, held): whole notices, parts of at least four words, and paragraphs without licence."""
     stated = [(family, sentence) for family, sentences in TEMPLATES.items() for sentence in sentences]
     stated += [(UNKNOWN, sentence) for sentence in OTHER_PROSE]
@@ -87,7 +87,9 @@ def _examples(spark: SparkSession, documents: DataFrame, text: str) -> DataFrame
         ).alias("terms"),
         F.lit(False).alias("held"),
     )
-    lines = documents.select(F.col(text).alias("body")).where("body IS NOT NULL").limit(SAMPLE_DOCUMENTS)
+    # Drawn by a hash of the id, so that every run takes the same documents.
+    sample = documents.where(F.col(text).isNotNull()).orderBy(F.xxhash64(doc_id), F.xxhash64(text)).limit(SAMPLE_DOCUMENTS)
+    lines = sample.select(F.col(text).alias("body"))
     lines = lines.select(F.explode(F.split("body", "\n")).alias("line")).select(_terms(F.col("line")).alias("terms")).where("size(terms) > 0")
     # Sample paragraphs that repeat template wording may state a licence, so they are no examples of "unknown".
     wording = _constant_pairs([s for sentences in TEMPLATES.values() for s in sentences])
@@ -102,10 +104,10 @@ def _constant_pairs(sentences: list[str]) -> Column:
     return F.array_distinct(F.flatten(F.transform(joined, lambda s: _pairs(_terms(s)))))
 
 
-def train(spark: SparkSession, documents: DataFrame, text: str = "text") -> Model:
+def train(spark: SparkSession, documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Model:
     """Fits both classifiers; the corpus sample has at most ``SAMPLE_DOCUMENTS`` documents."""
     work_dir(spark)
-    rows = _examples(spark, documents, text)
+    rows = _examples(spark, documents, doc_id, text)
     family = F.array_position(F.lit(FAMILIES), F.col("family")) - 1
     rows = rows.select(
         family.cast("double").alias("family"), (family > 0).cast("double").alias("stated"), "held",

@@ -70,6 +70,12 @@ def is_iban(hit: Column) -> Column:
     return F.length(code).between(15, 34) & (F.aggregate(F.regexp_extract_all(moved, F.lit("."), F.lit(0)), F.lit(0), step) == 1)
 
 
+def is_random(hit: Column) -> Column:
+    """At least four digits among letters, as in generated keys but hardly in names or addresses."""
+    digits = F.length(_digits(hit))
+    return (digits >= 4) & (digits < F.length(hit)) & hit.rlike("[A-Za-z]")
+
+
 @dataclass(frozen=True)
 class Kind:
     """``score`` is what a valid span has by itself; a context word adds half a point."""
@@ -103,6 +109,22 @@ MORE_KINDS = (
         score=0.25,
         context=r"(?i)\b(?:phone|tel|telephone|call|mobile|fax|telefon|tél|teléfono|móvil)\b",
     ),
+    Kind(
+        "private_key",
+        r"-----BEGIN (?:[A-Z0-9]{1,20} ){0,3}PRIVATE KEY-----(?:(?:[^-]*+-(?!----)){0,20}+[^-]*+-----END (?:[A-Z0-9]{1,20} ){0,3}PRIVATE KEY-----)?",
+    ),
+    # Keys that carry the public prefix of the service that issues them.
+    Kind(
+        "access_key",
+        r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{10,}+|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9])",
+    ),
+    Kind(
+        "secret",
+        r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+",
+        is_random,
+        score=0.25,
+        context=r"(?i)(?<!\p{L})(?:token|secret|password|passwd|passwort|contraseña|mot de passe|api[_ -]?key|access[_ -]?key|credentials?)(?!\p{L})",
+    ),
 )
 
 

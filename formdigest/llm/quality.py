@@ -50,15 +50,15 @@ class Rule:
         return F.coalesce(checks[0] if len(checks) == 1 else checks[0] | checks[1], F.lit(False))
 
 
-# Shares are per word, per word character or per line with a word;
-# n_stop_words counts the different stop words of a text.
+# Shares are per word, per word character or per line with a word. Running
+# text has well over a tenth of stop words in each of the four languages.
 RULES = (
     Rule("too_short", "n_words", low=20),
     Rule("repeated_passages", "100 * n_repeat_words - 30 * n_words", high=0),
     Rule("word_length", "word_chars / nullif(n_words, 0)", low=2.5, high=12),
     Rule("symbols", "n_symbols / nullif(n_words, 0)", high=0.1),
     Rule("letterless_words", "n_letterless_words / nullif(n_words, 0)", high=0.3),
-    Rule("no_stop_words", "n_stop_words", low=2),
+    Rule("few_stop_words", "n_stop_words / nullif(n_words, 0)", low=0.05),
     Rule("capitals", "n_capitals / nullif(word_chars, 0)", high=0.4),
     Rule("repeated_lines", "n_dup_lines / nullif(n_lines, 0)", high=0.4),
 )
@@ -109,7 +109,7 @@ def rate(documents: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RUL
         F.length(F.regexp_replace("body", NOT_SYMBOLS, "")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.array_intersect("words", F.lit(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.regexp_count("body", F.lit(LETTERLESS_WORD)).cast("long").alias("n_letterless_words"),
         F.length(F.regexp_replace("body", NOT_CAPITALS, "")).cast("long").alias("n_capitals"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
