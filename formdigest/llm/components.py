@@ -30,12 +30,14 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.distinct().checkpoint()
     before, after = None, _state(edges)
     while before != after:
-        edges = edges.coalesce(tasks_for(after[0]))
-        both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        # No step makes more edges than it reads. In one task, a small graph is not shuffled at all.
+        tasks = tasks_for(after[0])
+        edges = edges.coalesce(tasks)
+        both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root"))).coalesce(tasks)
         least = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
         large = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
         lowest = large.groupBy("node").agg(F.min("root").alias("low"))
         moved = large.join(lowest, "node").where("root <> low").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        edges = moved.unionByName(lowest.withColumnRenamed("low", "root")).distinct().checkpoint()
+        edges = moved.unionByName(lowest.withColumnRenamed("low", "root")).coalesce(tasks).distinct().checkpoint()
         before, after = after, _state(edges)
     return edges
