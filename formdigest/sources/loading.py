@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,9 +60,16 @@ def unreadable_answer_documents(submissions: DataFrame) -> DataFrame:
 
 
 def clean_submissions(submissions: DataFrame) -> DataFrame:
-    """Distinct readable submissions: exact reloads collapse, edits stay."""
-    readable = submissions.where(D.readable_document(F.col("answers")))
-    return readable.select(*CLEAN_COLUMNS).dropDuplicates(CLEAN_COLUMNS)
+    """Distinct readable submissions: exact reloads collapse, edits stay.
+
+    Rows are shuffled first and sorted once, by time as the table is stored, which
+    puts copies next to each other. Grouping by the documents instead would hold,
+    and spill, all of them once before the shuffle and twice after it.
+    """
+    by_time = ["created_at", "id", "form_id", "answers"]
+    readable = submissions.where(D.readable_document(F.col("answers"))).select(*CLEAN_COLUMNS)
+    place = F.row_number().over(Window.partitionBy(*by_time).orderBy("created_at"))
+    return readable.repartition(*by_time).withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def _time_ordered(rows: DataFrame, key: str) -> DataFrame:

@@ -45,6 +45,15 @@ def test_clean_load_parses_each_document_once(spark, sf001):
     assert plan.count("from_json(") == 1
 
 
+def test_clean_load_sorts_the_documents_once(spark, sf001):
+    from formdigest.sources import loading
+
+    rows = loading._time_ordered(loading.clean_submissions(read_submissions(spark, sf001)), "mark")
+    plan = _plan(rows)
+    assert len(re.findall(r"\(\d+\) Sort\b", plan)) == 1 and len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+    assert "Aggregate" not in plan
+
+
 def test_full_history_pivot_stays_in_the_jvm(spark, sf001):
     from formdigest.operators.pivot import pivot_answers
 
