@@ -54,6 +54,13 @@ def test_clean_load_sorts_the_documents_once(spark, sf001):
     assert "Aggregate" not in plan
 
 
+def test_unfolded_documents_are_parsed_once(spark, sf001):
+    from formdigest.operators.answers import flatten_answers
+
+    plan = flatten_answers(read_submissions(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_full_history_pivot_stays_in_the_jvm(spark, sf001):
     from formdigest.operators.pivot import pivot_answers
 
