@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formdigest.operators.answers import flatten_answers, object_answers, question_fields
 from formdigest.operators.feedback import weekly_feedback
 from formdigest.operators.outbox import build_outbox, failed_coaches, run_totals
-from formdigest.operators.pivot import pivot_answers
+from formdigest.operators.pivot import DEFAULT_RULES, pivot_answers, rules_for
 from formdigest.operators.render import feedback_cards, render_reports
 from formdigest.operators.summaries import order_coaches, order_within_coach, report_context, sort_newest_first
 from formdigest.sources.loading import unreadable_answer_documents
@@ -91,6 +91,16 @@ def test_no_matching_entries_gives_null_response(spark):
     assert len(rows) == 1 and all(rows[0][c] is None for c in ("coach_name", "consent_raw", "rating"))
 
 
+def test_questions_of_one_name_give_their_greatest_answer(spark):
+    unnamed = [{"text": "Welcome", "type": "head"}, {"text": "Thanks", "type": "head"}]
+    repeated = document([*unnamed, entry("name", "Ada King"), entry("name", "Bo Reed"), entry("name"), entry("agency", "North")])
+    single = document([entry("name", 7, pretty="Seven"), entry("agency", {"b": 1, "a": "x"})])
+    rows = submissions_df(spark, [submission("1", repeated), submission("2", single)])
+    for rules in (rules_for("member_name", "customer_name"), DEFAULT_RULES):
+        got = {r.submission_id: (r.member_name, r.customer_name) for r in pivot_answers(rows, rules).collect()}
+        assert got == {"1": ("Bo Reed", "North"), "2": ("Seven", '{"a":"x","b":1}')}
+
+
 def test_repeats_and_edits_merge_by_string_max(spark):
     rows = [
         submission("1", feedback_doc(consent="No", rating="9")),

@@ -61,6 +61,14 @@ def test_unfolded_documents_are_parsed_once(spark, sf001):
     assert plan.count("from_json(") == 1
 
 
+def test_questions_read_by_name_are_looked_up(spark, sf001):
+    from formdigest.operators.pivot import pivot_answers, rules_for
+
+    by_name = pivot_answers(read_submissions(spark, sf001), rules_for("coach_name", "comments", "consent_raw"))
+    plan = by_name._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_position(") >= 3 and "StructField(text," not in plan
+
+
 def test_full_history_pivot_stays_in_the_jvm(spark, sf001):
     from formdigest.operators.pivot import pivot_answers
 
