stream_low_rating_alerts: parse each answer document once

Symptom: Watching the stream for low ratings used several times the CPU that reading the documents needs.
Evidence: Spark moved the filter on consent and rating down to the scan and put the parse in place of every value it names. The plan held 136 parse calls, and the scan stage took nearly all of the CPU time.
Fix: Each row gives a list of one alert or none, which is unfolded after the document was read. The plan now holds one parse call.
Effect: at 1 GB of input CPU 2276 -> 578 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 172 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 12241 -> 2234 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.53 GB, longest task 260 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2127 -> 610 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 164 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -32,10 +32,16 @@ ALERTS_SCHEMA = T.StructType(
 
 
 def low_rating_alerts(submissions: DataFrame) -> DataFrame:
-    """One alert per response with a consenting row whose rating is negative; works on streams and tables."""
-    rows = reduce_documents(submissions, rules_for("coach_name", "consent_raw", "rating")).where("_readable")
-    alerting = rows.where(consent_flag(F.col("consent_raw")) & (rating_band(F.col("rating")) == "negative"))
-    return alerting.withColumn("week_start", week_start(F.col("created_at"))).select(*ALERTS_SCHEMA.names).dropDuplicates(KEYS)
+    """One alert per response with a consenting row whose rating is negative; works on streams and tables.
+
+    Each row gives a list of one alert or none. Spark would move a filter on
+    the merged values down to the scan, where every value that it names parses
+    the document again.
+    """
+    rows = reduce_documents(submissions, rules_for("coach_name", "consent_raw", "rating"))
+    alerting = F.col("_readable") & consent_flag(F.col("consent_raw")) & (rating_band(F.col("rating")) == "negative")
+    alert = F.struct(week_start(F.col("created_at")).alias("week_start"), "coach_name", "rating")
+    return rows.select(*KEYS, F.inline(F.when(alerting, F.array(alert)))).dropDuplicates(KEYS)
 
 
 def start_alert_stream(spark: SparkSession, submissions: DataFrame, state_path: str, available_now: bool = True):
